@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinora.functions.text import (
@@ -14,6 +14,13 @@ from kinora.functions.text import (
 )
 
 
+def positive_review(
+    text: str = "review_str", keyword: str = "good", stop_words: list[str] | None = None
+) -> Column:
+    """The 0/1 keyword label of a text column (see :func:`label_reviews`)."""
+    return flag_to_int(contains_token(F.col(text), keyword, stop_words))
+
+
 def label_reviews(
     reviews: DataFrame,
     text: str = "review_str",
@@ -28,8 +35,8 @@ def label_reviews(
     """
     if stop_words is None:
         stop_words = default_stop_words(reviews.sparkSession)
-    positive = flag_to_int(contains_token(F.col(text), keyword, stop_words))
-    return reviews.select("cid", "id_review", positive.alias("positive_review"))
+    label = positive_review(text, keyword, stop_words)
+    return reviews.select("cid", "id_review", label.alias("positive_review"))
 
 
 def review_tokens(reviews: DataFrame, text: str = "review_str") -> DataFrame:
