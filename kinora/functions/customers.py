@@ -14,7 +14,7 @@ TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _strip_blanks(text: Column) -> Column:
-    return F.regexp_replace(text, "^\\s+|\\s+$", "")
+    return F.trim(text)
 
 
 def is_missing_ref(ref: Column) -> Column:
@@ -36,10 +36,9 @@ def customer_id_from_ref(ref: Column) -> Column:
     """
     stripped = _strip_blanks(ref)
     digits = F.regexp_extract(stripped, "^[+-]?0*([0-9]*)", 1)
-    negative = stripped.startswith("-")
     value = (
         F.when(digits == F.lit(""), F.lit("0"))
-        .when(negative, F.concat(F.lit("-"), digits))
+        .when(stripped.startswith("-"), F.concat(F.lit("-"), digits))
         .otherwise(digits)
     )
     return F.when(stripped.rlike(DECIMAL_PATTERN), value)
@@ -47,8 +46,7 @@ def customer_id_from_ref(ref: Column) -> Column:
 
 def parse_quantity(text: Column) -> Column:
     """Integer quantity, or NULL when the text is not an integer that fits."""
-    stripped = _strip_blanks(text)
-    return F.when(stripped.rlike(INTEGER_PATTERN), stripped.try_cast("int"))
+    return _strip_blanks(text).try_cast("int")
 
 
 def parse_invoice_time(text: Column) -> Column:

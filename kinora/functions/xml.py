@@ -21,7 +21,7 @@ from __future__ import annotations
 import xml.etree.ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -89,7 +89,9 @@ def _irregular_documents_udf():
         rows = [reader(p) if isinstance(p, str) else blank for p in payloads]
         return pd.DataFrame(rows, columns=columns)
 
-    return F.pandas_udf(read_batch, PARSED_SCHEMA)
+    # Marked nondeterministic only so Catalyst never copies the call into a
+    # pushed-down filter, which would run the Python step twice per row.
+    return F.pandas_udf(read_batch, PARSED_SCHEMA).asNondeterministic()
 
 
 _read_irregular_documents = _irregular_documents_udf()
@@ -100,17 +102,24 @@ def _plain_field(log: Column, element_name: str) -> Column:
     return F.nullif(F.regexp_extract(log, pattern, 1), F.lit(""))
 
 
-def parse_log_fields(log: Column) -> Column:
-    """Struct of ``status`` and the six field texts of an XML log column."""
-    plain = log.rlike(PLAIN_DOCUMENT)
-    irregular = _read_irregular_documents(F.when(~plain, log))
+def with_log_fields(df: DataFrame, log: str = "log", into: str = "parsed") -> DataFrame:
+    """``df`` plus a struct column ``into``: ``status`` and the six field texts of ``log``.
+
+    The Python step is called once per row in its own projection; the fields
+    are then taken from its result or from the JVM fast path.
+    """
+    payload = F.col(log)
+    plain = payload.rlike(PLAIN_DOCUMENT)
+    irregular_column = f"_{into}_irregular"
+    staged = df.withColumn(irregular_column, _read_irregular_documents(F.when(~plain, payload)))
+    irregular = F.col(irregular_column)
     status = (
-        F.when(log.isNull(), F.lit(NULL_PAYLOAD))
+        F.when(payload.isNull(), F.lit(NULL_PAYLOAD))
         .when(plain, F.lit(OK))
         .otherwise(irregular["status"])
     )
     fields = [
-        F.when(plain, _plain_field(log, element_name)).otherwise(irregular[column]).alias(column)
+        F.when(plain, _plain_field(payload, element_name)).otherwise(irregular[column]).alias(column)
         for element_name, column in LOG_FIELDS
     ]
-    return F.struct(status.alias("status"), *fields)
+    return staged.withColumn(into, F.struct(status.alias("status"), *fields)).drop(irregular_column)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinora.functions.dates import parse_log_date
-from kinora.functions.xml import LOG_FIELDS, OK, parse_log_fields
+from kinora.functions.xml import LOG_FIELDS, OK, with_log_fields
 
 PARSED_LOG_COLUMNS = ["id_review", "log_date", "device", "os", "location", "ip", "phone_number"]
 
@@ -17,7 +17,7 @@ def read_logs(raw_logs: DataFrame, log: str = "log", date_format: str = "MM-dd-y
     ``status`` is ``ok``, ``null_payload`` or ``malformed``.  Other input columns
     (such as ``received_at``) are carried along.
     """
-    parsed = raw_logs.withColumn("_parsed", parse_log_fields(F.col(log)))
+    parsed = with_log_fields(raw_logs, log, "_parsed")
     fields = [F.col("_parsed." + column).alias(column) for _, column in LOG_FIELDS]
     return parsed.select(
         *[c for c in raw_logs.columns],

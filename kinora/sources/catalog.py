@@ -38,9 +38,13 @@ def insert_partitions(df: DataFrame, table: str, replace: bool) -> None:
 
     ``replace=False`` appends.  ``replace=True`` overwrites only the partitions
     present in ``df`` (dynamic partition overwrite), which makes a rerun of the
-    same load idempotent: each partition is swapped whole at commit.
+    same load idempotent: each partition is swapped whole at commit.  Rows
+    are rebalanced by the partition column first, so each partition is
+    written by few tasks; adaptive execution splits a very large partition
+    and merges small ones.
     """
-    writer = df.write
+    partition_column = df.columns[-1]
+    writer = df.hint("rebalance", partition_column).write
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

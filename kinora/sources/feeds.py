@@ -56,6 +56,20 @@ def read_text_feed(
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a feed over the cluster's cores when its scan yields fewer splits.
+
+    Parsing and text matching are CPU-bound per row.  A feed stored as a few
+    large row groups would otherwise be parsed by a few tasks while the other
+    cores idle; a large feed already has more splits than cores and is left
+    as scanned, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     """Path of a named feed table inside a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -63,7 +77,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_purchase_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw purchase upload lines: nine text columns."""
-    return read_text_feed(spark, table_path(root, "purchase_rows"), PURCHASE_ROW_COLUMNS)
+    return spread(read_text_feed(spark, table_path(root, "purchase_rows"), PURCHASE_ROW_COLUMNS))
 
 
 def read_stored_purchases(spark: SparkSession, root: str) -> DataFrame:
@@ -73,11 +87,11 @@ def read_stored_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 def read_review_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw film reviews: ``id_review``, ``cid``, ``review_str`` as text."""
-    return read_text_feed(spark, table_path(root, "review_rows"), REVIEW_COLUMNS)
+    return spread(read_text_feed(spark, table_path(root, "review_rows"), REVIEW_COLUMNS))
 
 
 def read_review_logs(spark: SparkSession, root: str) -> DataFrame:
     """Raw review logs: ``id_review`` and the XML ``log`` as text, with ``received_at``."""
-    return read_text_feed(
-        spark, table_path(root, "review_logs"), LOG_COLUMNS, keep_columns=("received_at",)
+    return spread(
+        read_text_feed(spark, table_path(root, "review_logs"), LOG_COLUMNS, keep_columns=("received_at",))
     )

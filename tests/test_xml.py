@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinora.functions.dates import parse_log_date
-from kinora.functions.xml import PLAIN_DOCUMENT, parse_log_fields
+from kinora.functions.xml import PLAIN_DOCUMENT, with_log_fields
 from kinora.sources import feeds
 from tests.conftest import tables
 
@@ -45,7 +45,7 @@ CASES = [
 
 def test_edge_cases(spark):
     df = spark.createDataFrame([(i, p) for i, (p, _, _) in enumerate(CASES)], "i int, log string")
-    rows = {r.i: r for r in df.select("i", parse_log_fields(F.col("log")).alias("p")).collect()}
+    rows = {r.i: r for r in with_log_fields(df, "log", "p").select("i", "p").collect()}
     for i, (payload, status, os_value) in enumerate(CASES):
         assert rows[i].p.status == status, (payload, rows[i].p)
         assert rows[i].p.os == os_value, (payload, rows[i].p)
@@ -70,7 +70,7 @@ def reference_fields(payload):
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_matches_standard_library_parser(spark, data_dir, scale):
     raw = feeds.read_review_logs(spark, tables(data_dir, scale))
-    parsed = raw.select("log", parse_log_fields(F.col("log")).alias("p"), F.col("log").rlike(PLAIN_DOCUMENT).alias("plain"))
+    parsed = with_log_fields(raw, "log", "p").select("log", "p", F.col("log").rlike(PLAIN_DOCUMENT).alias("plain"))
     rows = parsed.collect()
     plain = 0
     for row in rows:
