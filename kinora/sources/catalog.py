@@ -44,12 +44,20 @@ def insert_partitions(df: DataFrame, table: str, replace: bool) -> None:
     and merges small ones.
     """
     partition_column = df.columns[-1]
-    writer = df.hint("rebalance", partition_column).write
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.insertInto(table)
+    rows = df.hint("rebalance", partition_column)
+    if not replace:
+        rows.write.mode("append").insertInto(table)
+        return
+    # insertInto takes the overwrite mode from the session, not from writer
+    # options, so it is set for this one insert and restored afterwards.
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_purchase_table(spark: SparkSession, name: str) -> DataFrame:

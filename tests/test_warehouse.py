@@ -123,3 +123,20 @@ def test_eager_fact_equals_literal_join(spark, data_dir, scale):
     literal = [r.asDict() for r in literal_fact(logs, reviews, staged, dims).collect()]
     assert len(eager) > 0
     assert_rows_match(eager, literal, ["id_dim_date", "id_dim_device", "id_dim_location", "id_dim_os"], ["amount_spent"])
+
+
+def test_build_keeps_stored_rows_and_reruns_do_not_double(spark, data_dir):
+    from kinora.sources import feeds
+
+    folder = tables(data_dir, "odd")
+    raw, stored = feeds.read_purchase_rows(spark, folder), feeds.read_stored_purchases(spark, folder)
+    from kinora.operators.purchases import accepted_purchases
+
+    expected = stored.count() + accepted_purchases(raw).count()
+    root, db = new_run_dir(spark, "odd-build"), unique_name("odd")
+    args = (raw, stored, feeds.read_review_rows(spark, folder), feeds.read_review_logs(spark, folder), root)
+    build_warehouse(spark, *args, database=db)
+    assert spark.table(f"{db}.user_purchase").count() == expected
+    assert spark.table(f"{db}.user_purchase_staged").count() == expected
+    build_warehouse(spark, *args, database=db, rebuild=True)
+    assert spark.table(f"{db}.user_purchase").count() == expected
