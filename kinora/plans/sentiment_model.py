@@ -18,8 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinora.functions.text import SEPARATOR_CLASS
-from kinora.operators.reviews import label_reviews
+from kinora.functions.text import SEPARATOR_CLASS, default_stop_words
+from kinora.operators.reviews import positive_review
 from kinora.sources import feeds
 
 HELD_OUT_PERCENT = 20
@@ -41,15 +41,15 @@ def sentiment_pipeline(features: int = FEATURES) -> Pipeline:
 
 def split_reviews(reviews: DataFrame, held_out_percent: int = HELD_OUT_PERCENT) -> DataFrame:
     """Reviews with ``text``, rule ``label`` and ``split`` (train or test, by id hash)."""
-    labelled = label_reviews(reviews).withColumn("_row", F.monotonically_increasing_id())
-    texts = reviews.withColumn("_row", F.monotonically_increasing_id()).select("_row", "review_str")
+    words = default_stop_words(reviews.sparkSession)
+    label = positive_review("review_str", stop_words=words)
     bucket = F.pmod(F.xxhash64("id_review"), F.lit(100))
-    return labelled.join(texts, "_row").select(
+    return reviews.select(
         "cid",
         "id_review",
-        "positive_review",
+        label.alias("positive_review"),
         F.coalesce("review_str", F.lit("")).alias("text"),
-        F.col("positive_review").cast("double").alias("label"),
+        label.cast("double").alias("label"),
         F.when(bucket < held_out_percent, "test").otherwise("train").alias("split"),
     )
 
