@@ -23,25 +23,33 @@ PURCHASE_TABLE_SQL = r"""
 WITH raw_lines AS (
   SELECT *, regexp_replace(customer_ref, '^\s+|\s+$', '', 'g') AS ref_text
   FROM purchase_rows
-), classified AS (
+), referenced AS (
   SELECT *,
     CASE
       WHEN customer_ref IS NULL OR ref_text = ''
-        OR ref_text IN ('NA', 'NaN', 'nan', 'N/A', 'NULL', 'null', 'None', '<NA>', '#N/A') THEN 'missing_customer'
-      WHEN NOT regexp_full_match(ref_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad_customer'
-      WHEN (quantity IS NOT NULL AND (NOT regexp_full_match(trim(quantity), '[+-]?[0-9]+')
-                                      OR TRY_CAST(trim(quantity) AS INTEGER) IS NULL))
-        OR (invoice_date IS NOT NULL AND (NOT regexp_full_match(invoice_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-                                          OR TRY_STRPTIME(invoice_date, '%Y-%m-%d %H:%M:%S') IS NULL))
-        OR (unit_price IS NOT NULL AND NOT regexp_full_match(trim(unit_price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
-        THEN 'bad_value'
-    END AS reason,
+        OR ref_text IN ('NA', 'NaN', 'nan', 'N/A', 'NULL', 'null', 'None', '<NA>', '#N/A') THEN 'missing'
+      WHEN NOT regexp_full_match(ref_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'bad'
+      ELSE 'ok'
+    END AS ref_status,
     CASE
       WHEN regexp_extract(ref_text, '^[+-]?0*([0-9]*)', 1) = '' THEN '0'
       WHEN starts_with(ref_text, '-') THEN '-' || regexp_extract(ref_text, '^[+-]?0*([0-9]*)', 1)
       ELSE regexp_extract(ref_text, '^[+-]?0*([0-9]*)', 1)
     END AS parsed_customer
   FROM raw_lines
+), classified AS (
+  SELECT *,
+    CASE
+      WHEN ref_status = 'missing' THEN 'missing_customer'
+      WHEN ref_status = 'bad' THEN 'bad_customer'
+      WHEN (quantity IS NOT NULL AND (NOT regexp_full_match(trim(quantity), '[+-]?[0-9]+')
+                                      OR TRY_CAST(trim(quantity) AS INTEGER) IS NULL))
+        OR (invoice_date IS NOT NULL AND (NOT regexp_full_match(invoice_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                          OR TRY_STRPTIME(invoice_date, '%Y-%m-%d %H:%M:%S') IS NULL))
+        OR (unit_price IS NOT NULL AND NOT regexp_full_match(trim(unit_price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))
+        THEN 'bad_value'
+    END AS reason
+  FROM referenced
 ), purchases AS (
   SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price, customer_id, country
   FROM stored_purchases
@@ -53,6 +61,11 @@ WITH raw_lines AS (
 ), priced AS (
   SELECT *, CAST(CAST(unit_price AS VARCHAR) AS DOUBLE) AS price, quantity * CAST(CAST(unit_price AS VARCHAR) AS DOUBLE) AS amount
   FROM purchases
+), labelled AS (
+  SELECT cid, id_review,
+         CASE WHEN regexp_matches(lower(review_str), '(^|[ \t\n\x0B\f\r])good([ \t\n\x0B\f\r]|$)') THEN 1 ELSE 0 END
+           AS positive_review
+  FROM review_rows
 )
 """
 

@@ -14,7 +14,7 @@ from kinora.operators.fact import NATURAL_KEYS, customer_totals
 from kinora.functions.text import default_stop_words
 from kinora.operators.reviews import label_reviews, positive_review, review_clean_tokens, review_tokens
 from kinora.plans.inputs import labelled_reviews, staged_purchases, well_formed_logs
-from kinora.plans.purchase_reports import customer_spend
+from kinora.plans.purchase_reports import PURCHASE_TABLE_SQL, customer_spend
 from kinora.session import new_run_dir
 from kinora.sources import feeds
 from kinora.sources.files import read_avro, write_avro
@@ -220,3 +220,26 @@ def fact_dropout_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return fact_dropout_audit(
         labelled_reviews(spark, tables_dir), well_formed_logs(spark, tables_dir), staged_purchases(spark, tables_dir)
     )
+
+
+REVIEW_SENTIMENT_SQL = PURCHASE_TABLE_SQL + """
+SELECT cid, id_review, CAST(positive_review AS INTEGER) AS positive_review FROM labelled
+"""
+
+REVIEW_DUPLICATES_SQL = PURCHASE_TABLE_SQL + """
+SELECT r.id_review, COUNT(*) AS row_count,
+       COUNT(DISTINCT r.review_str) + MAX(CASE WHEN r.review_str IS NULL THEN 1 ELSE 0 END) AS texts,
+       COUNT(DISTINCT r.cid) + MAX(CASE WHEN r.cid IS NULL THEN 1 ELSE 0 END) AS cids,
+       COUNT(DISTINCT CASE WHEN regexp_matches(lower(r.review_str), '(^|[ \t\n\x0B\f\r])good([ \t\n\x0B\f\r]|$)')
+                           THEN 1 ELSE 0 END) AS labels
+FROM review_rows r GROUP BY r.id_review HAVING COUNT(*) > 1
+"""
+
+CUSTOMER_REVIEW_SUMMARY_SQL = PURCHASE_TABLE_SQL + """
+, per_cid AS (
+  SELECT cid, COUNT(*) AS reviews, CAST(SUM(positive_review) AS BIGINT) AS positive
+  FROM labelled WHERE cid IS NOT NULL GROUP BY cid
+), spend AS (SELECT customer_id, SUM(amount) AS spend, COUNT(*) AS lines FROM priced GROUP BY customer_id)
+SELECT p.cid, p.reviews, p.positive, COALESCE(s.lines, 0) AS lines, s.spend
+FROM per_cid p LEFT JOIN spend s ON p.cid = s.customer_id
+"""
