@@ -1,6 +1,6 @@
 """The fact table of spend and review measures per date, device, location and OS.
 
-Semantics, kept from the warehouse's original definition: every parsed log is
+Semantics: every parsed log is
 joined to every labelled review row with the same ``id_review`` and then to
 every staged purchase row whose ``customer_id`` equals the review's ``cid`` as
 exact text.  Duplicates multiply, so a review by a customer with *n* purchase

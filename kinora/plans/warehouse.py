@@ -94,7 +94,7 @@ def load_purchases(
     ``stored_purchases`` seeds a newly created table with the rows earlier
     loads hold.  With ``replace_files`` each upload file's partition is
     replaced, so loading the same files again never doubles them; otherwise
-    lines are appended, as a plain rerun of the original load did.
+    lines are appended, so a plain rerun appends them again.
     """
     table = wh.table("user_purchase")
     created = catalog.create_purchase_table(spark, table, f"{wh.database_path}/user_purchase")

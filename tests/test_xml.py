@@ -51,7 +51,7 @@ def test_edge_cases(spark):
         assert rows[i].p.os == os_value, (payload, rows[i].p)
 
 
-def reference_fields(payload):
+def brute_force_fields(payload):
     """Brute force: the standard-library parser on every document."""
     if payload is None:
         return ("null_payload",) + (None,) * 6
@@ -75,7 +75,7 @@ def test_matches_standard_library_parser(spark, data_dir, scale):
     plain = 0
     for row in rows:
         plain += bool(row.plain)
-        assert tuple(row.p) == reference_fields(row.log), row.log
+        assert tuple(row.p) == brute_force_fields(row.log), row.log
     assert plain > 0.8 * len(rows)
 
 
