@@ -7,18 +7,16 @@ exact text.  Duplicates multiply, so a review by a customer with *n* purchase
 lines counts *n* times, and invoice dates play no part.  Rows with a NULL date,
 device, location or OS drop out, as do reviews without a log or a purchase.
 
-Execution does not form that fan-out.  Each input is first reduced to what the
-measures need (eager aggregation):
-
-* purchases to one row per customer: spend and line count;
-* reviews to one row per (id_review, cid): rows and positive rows;
-* logs to one row per (id_review, date, device, location, os): log count.
-
-Reviews meet purchases on ``cid``, collapse to one row per ``id_review``, meet
-the log counts on ``id_review`` and are summed per natural dimension values.
-The four key lookups then join two small relations.  A hot customer or review
-is one pre-aggregated row on the other side of its join, so skew cannot build
-up, and no intermediate is larger than the largest input.
+Execution does not form that fan-out.  Purchases are reduced first to one
+row per customer (spend and line count, combined map-side), which every
+review row then meets on ``cid``; the review side is summed per
+``id_review`` into the three measures it contributes per log.  The logs,
+the largest input, are shuffled at most once: on ``id_review`` to meet those
+per-review sums, or not at all when adaptive execution finds the per-review
+side small enough to broadcast.  A review id or customer holding a large
+share of rows is split by adaptive skew-join handling, and the final
+aggregation per natural dimension values is combined map-side before its
+small shuffle.  The four key lookups then join two small relations.
 """
 
 from __future__ import annotations
@@ -52,37 +50,27 @@ def customer_totals(staged_purchases: DataFrame) -> DataFrame:
 
 def fact_by_natural_keys(logs: DataFrame, reviews: DataFrame, staged_purchases: DataFrame) -> DataFrame:
     """Fact measures per (log_date, device, location, os), before key lookup."""
-    log_counts = (
-        logs.where(F.col("id_review").isNotNull())
-        .dropna(subset=NATURAL_KEYS)
-        .groupBy("id_review", *NATURAL_KEYS)
-        .agg(F.count(F.lit(1)).alias("logs"))
-    )
-    review_counts = (
-        reviews.where(F.col("id_review").isNotNull() & F.col("cid").isNotNull())
-        .groupBy("id_review", "cid")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.col("positive_review").cast("long")).alias("positives"),
-        )
-    )
     totals = customer_totals(staged_purchases)
+    review_rows = reviews.where(F.col("id_review").isNotNull() & F.col("cid").isNotNull()).select(
+        "id_review", "cid", F.col("positive_review").cast("long").alias("positive")
+    )
     per_review = (
-        review_counts.join(totals, review_counts["cid"] == totals["customer_id"], "inner")
+        review_rows.join(totals, review_rows["cid"] == totals["customer_id"], "inner")
         .groupBy("id_review")
         .agg(
-            F.sum(F.col("spend") * F.col("rows")).alias("amount"),
-            F.sum(F.col("positives") * F.col("lines")).alias("score"),
-            F.sum(F.col("rows") * F.col("lines")).alias("count"),
+            F.sum("spend").alias("amount"),
+            F.sum(F.col("positive") * F.col("lines")).alias("score"),
+            F.sum("lines").alias("count"),
         )
     )
+    log_rows = logs.where(F.col("id_review").isNotNull()).dropna(subset=NATURAL_KEYS).select("id_review", *NATURAL_KEYS)
     return (
-        log_counts.join(per_review, "id_review", "inner")
+        log_rows.join(per_review, "id_review", "inner")
         .groupBy(*NATURAL_KEYS)
         .agg(
-            F.sum(F.col("amount") * F.col("logs")).alias("amount_spent"),
-            F.sum(F.col("score") * F.col("logs")).cast("long").alias("review_score"),
-            F.sum(F.col("count") * F.col("logs")).cast("long").alias("review_count"),
+            F.sum("amount").alias("amount_spent"),
+            F.sum("score").cast("long").alias("review_score"),
+            F.sum("count").cast("long").alias("review_count"),
         )
     )
 

@@ -88,7 +88,7 @@ def test_golden_example_and_reruns(spark):
 
 
 def literal_fact(logs, reviews, staged, dims):
-    """Brute force: the fact query joined row by row, as originally written."""
+    """Brute force: the fact query joined row by row, exactly as defined."""
     joined = (
         logs.alias("l")
         .join(reviews.alias("r"), F.col("l.id_review") == F.col("r.id_review"))
