@@ -20,6 +20,7 @@ purchases are never doubled however often the build is rerun.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -190,10 +191,22 @@ def build_warehouse(
     mode = "overwrite" if rebuild else "errorifexists"
 
     catalog.create_database(spark, database, wh.database_path)
-    load_purchases(spark, wh, purchase_rows, stored_purchases, replace_files=True)
-    stage_purchase_file(spark, wh, mode)
-    stage_reviews(spark, wh, review_rows, mode)
-    stage_logs(spark, wh, review_logs, mode)
+
+    def purchases() -> None:
+        load_purchases(spark, wh, purchase_rows, stored_purchases, replace_files=True)
+        stage_purchase_file(spark, wh, mode)
+
+    # The three staging branches are independent Spark jobs; submitting them
+    # together lets the scheduler fill the cluster with all of them.  Every
+    # insert into the purchase table stays in one branch.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        branches = [
+            pool.submit(purchases),
+            pool.submit(stage_reviews, spark, wh, review_rows, mode),
+            pool.submit(stage_logs, spark, wh, review_logs, mode),
+        ]
+        for branch in branches:
+            branch.result()
     create_dimension_views(spark, wh)
     catalog.write_table(compute_fact(spark, wh), fact_name, overwrite=rebuild)
     return spark.table(fact_name)
