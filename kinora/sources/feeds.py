@@ -75,6 +75,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def read_purchase_upload_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Purchase upload CSV files: eight columns by position plus the file each line came from."""
+    from kinora.sources.files import read_csv_positional
+
+    lines = read_csv_positional(spark, path, PURCHASE_ROW_COLUMNS[:-1])
+    return lines.withColumn("source_file", F.regexp_extract(F.input_file_name(), "([^/]+)$", 1))
+
+
 def read_purchase_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw purchase upload lines: nine text columns."""
     return spread(read_text_feed(spark, table_path(root, "purchase_rows"), PURCHASE_ROW_COLUMNS))
