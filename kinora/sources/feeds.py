@@ -66,7 +66,11 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash of the row's position in its split: as deterministic on a retry
+        # as a round-robin, without the local sort Spark adds to make
+        # round-robin deterministic, and indifferent to repeated rows.
+        position = F.monotonically_increasing_id()
+        return df.repartition(cores, position)
     return df
 
 
