@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kinora.operators.dimensions import dense_keys, dimension
 from kinora.operators.fact import customer_totals
-from kinora.operators.purchases import line_amount
+from kinora.operators.profile import field_profile
+from kinora.operators.purchases import PURCHASE_COLUMNS, line_amount
 from kinora.plans.inputs import purchase_table, staged_purchases
 
 # DuckDB SQL of the purchase table after one load, over the raw feeds; the
@@ -312,6 +313,18 @@ FROM (SELECT DISTINCT customer_id FROM priced) t
 """
 
 
+def purchase_field_profile(purchases: DataFrame) -> DataFrame:
+    """Rows, NULLs and distinct non-NULL values of each purchase table column."""
+    return field_profile(purchases, PURCHASE_COLUMNS)
+
+
+PURCHASE_FIELD_PROFILE_SQL = PURCHASE_TABLE_SQL + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS field, COUNT(*) AS row_count, COUNT(*) - COUNT({c}) AS nulls,
+       COUNT(DISTINCT CAST({c} AS VARCHAR)) AS distinct_values FROM purchases"""
+    for c in PURCHASE_COLUMNS
+)
+
+
 # Jobs over a folder of feeds.
 
 def country_monthly_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,3 +373,7 @@ def product_dimension_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_dimension_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_dimension(purchase_table(spark, tables_dir))
+
+
+def purchase_field_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchase_field_profile(purchase_table(spark, tables_dir))

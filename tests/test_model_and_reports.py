@@ -49,6 +49,11 @@ def test_log_reports_match_pandas(spark, data_dir):
     bad = ok[ok.log_date_text.notna() & ok.log_date.isna()]
     assert failures == bad.groupby("log_date_text").size().to_dict()
 
+    profile = {r.field: (r.row_count, r.nulls, r.distinct_values) for r in log_reports.log_field_profile_report(spark, folder).collect()}
+    for field in ["device", "os", "location", "ip", "phone_number", "log_date"]:
+        column = ok[field]
+        assert profile[field] == (len(ok), int(column.isna().sum()), column.dropna().nunique()), field
+
     top = [(r.rank, r.location, r.logs) for r in estimates.approx_top_locations_report(spark, folder).collect()]
     counts = ok.dropna(subset=["location"]).groupby("location").size().reset_index(name="n")
     counts = counts.sort_values(["n", "location"], ascending=[False, True]).head(10)

@@ -18,6 +18,7 @@ CASES = [
     (pr.country_dimension_table, pr.COUNTRY_DIMENSION_SQL, ["id_dim_country"], []),
     (pr.product_dimension_table, pr.PRODUCT_DIMENSION_SQL, ["id_dim_product"], []),
     (pr.customer_dimension_table, pr.CUSTOMER_DIMENSION_SQL, ["id_dim_customer"], []),
+    (pr.purchase_field_profile_report, pr.PURCHASE_FIELD_PROFILE_SQL, ["field"], []),
 ]
 
 
