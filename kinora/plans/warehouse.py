@@ -99,21 +99,25 @@ def load_purchases(
     """
     table = wh.table("user_purchase")
     created = catalog.create_purchase_table(spark, table, f"{wh.database_path}/user_purchase")
-    if created and stored_purchases is not None:
-        seed = stored_purchases.select(*PURCHASE_COLUMNS, F.lit("stored").alias("load_id"))
-        catalog.insert_partitions(seed, table, replace=True)
-    accepted = accepted_purchases(purchase_rows, keep_source=True)
-    rows = accepted.select(*PURCHASE_COLUMNS, F.col("source_file").alias("load_id"))
-    catalog.insert_partitions(rows, table, replace=replace_files)
-
     rejects = wh.table("purchase_rejects")
     catalog.create_partitioned_table(
         spark, rejects, PURCHASE_REJECT_DDL, "source_file", f"{wh.database_path}/purchase_rejects"
     )
+    accepted = accepted_purchases(purchase_rows, keep_source=True)
     refused = rejected_purchases(purchase_rows).select(
         *[c for c in PURCHASE_ROW_COLUMNS if c != "source_file"], "reason", "source_file"
     )
-    catalog.insert_partitions(refused, rejects, replace=True)
+    inserts = [
+        (accepted.select(*PURCHASE_COLUMNS, F.col("source_file").alias("load_id")), table, replace_files),
+        (refused, rejects, True),
+    ]
+    if created and stored_purchases is not None:
+        seed = stored_purchases.select(*PURCHASE_COLUMNS, F.lit("stored").alias("load_id"))
+        inserts.append((seed, table, True))
+    # The inserts write disjoint partitions, so they run as concurrent jobs.
+    with catalog.dynamic_partition_overwrite(spark), ThreadPoolExecutor(max_workers=len(inserts)) as pool:
+        for done in [pool.submit(catalog.insert_partitions, *args) for args in inserts]:
+            done.result()
 
 
 def stage_purchase_file(spark: SparkSession, wh: Warehouse, mode: str) -> None:
@@ -157,11 +161,17 @@ def create_dimension_views(spark: SparkSession, wh: Warehouse) -> None:
 
 
 def compute_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The fact table over the staged tables and dimension views."""
+    """The fact table over the staged logs and reviews, the dimension views and the staged purchases.
+
+    The staged purchase rows are read from the typed purchase table through
+    the same three-column staging projection the CSV export writes; the rows
+    are identical, and the columnar table reads only the three columns.
+    """
+    purchases = catalog.read_purchase_table(spark, wh.table("user_purchase"))
     return fact_table(
         spark.table(wh.table("logs_reviews")),
         spark.table(wh.table("movies_reviews")),
-        spark.table(wh.table("user_purchase_staged")),
+        stage_purchases(purchases),
         spark.table(wh.table("dim_date")),
         spark.table(wh.table("dim_devices")),
         spark.table(wh.table("dim_location")),
@@ -192,21 +202,19 @@ def build_warehouse(
 
     catalog.create_database(spark, database, wh.database_path)
 
-    def purchases() -> None:
-        load_purchases(spark, wh, purchase_rows, stored_purchases, replace_files=True)
-        stage_purchase_file(spark, wh, mode)
-
-    # The three staging branches are independent Spark jobs; submitting them
-    # together lets the scheduler fill the cluster with all of them.  Every
-    # insert into the purchase table stays in one branch.
+    # Independent branches run as concurrent Spark jobs so the scheduler can
+    # fill the cluster with all of them.  Every insert into the purchase table
+    # stays in one branch; the CSV export and the fact both only read it.
     with ThreadPoolExecutor(max_workers=3) as pool:
         branches = [
-            pool.submit(purchases),
+            pool.submit(load_purchases, spark, wh, purchase_rows, stored_purchases, True),
             pool.submit(stage_reviews, spark, wh, review_rows, mode),
             pool.submit(stage_logs, spark, wh, review_logs, mode),
         ]
         for branch in branches:
             branch.result()
-    create_dimension_views(spark, wh)
-    catalog.write_table(compute_fact(spark, wh), fact_name, overwrite=rebuild)
+        export = pool.submit(stage_purchase_file, spark, wh, mode)
+        create_dimension_views(spark, wh)
+        catalog.write_table(compute_fact(spark, wh), fact_name, overwrite=rebuild)
+        export.result()
     return spark.table(fact_name)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinora.operators.purchases import PURCHASE_COLUMNS, PURCHASE_TABLE_DDL
@@ -33,6 +36,36 @@ def create_purchase_table(spark: SparkSession, name: str, location: str | None =
     return True
 
 
+_OVERWRITE_KEY = "spark.sql.sources.partitionOverwriteMode"
+_overwrite_lock = threading.Lock()
+_overwrite_users: dict[int, list] = {}
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within this scope, overwriting inserts replace only the partitions they write.
+
+    ``insertInto`` reads the overwrite mode from the session, not from writer
+    options.  The setting is switched on while at least one scope is open, from
+    any thread, and the previous value is restored when the last one closes.
+    """
+    key = id(spark)
+    with _overwrite_lock:
+        users = _overwrite_users.setdefault(key, [0, None])
+        if users[0] == 0:
+            users[1] = spark.conf.get(_OVERWRITE_KEY)
+            spark.conf.set(_OVERWRITE_KEY, "dynamic")
+        users[0] += 1
+    try:
+        yield
+    finally:
+        with _overwrite_lock:
+            users[0] -= 1
+            if users[0] == 0:
+                spark.conf.set(_OVERWRITE_KEY, users[1])
+                del _overwrite_users[key]
+
+
 def insert_partitions(df: DataFrame, table: str, replace: bool) -> None:
     """Insert rows into a partitioned table, columns in table order.
 
@@ -48,16 +81,8 @@ def insert_partitions(df: DataFrame, table: str, replace: bool) -> None:
     if not replace:
         rows.write.mode("append").insertInto(table)
         return
-    # insertInto takes the overwrite mode from the session, not from writer
-    # options, so it is set for this one insert and restored afterwards.
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
+    with dynamic_partition_overwrite(df.sparkSession):
         rows.write.mode("overwrite").insertInto(table)
-    finally:
-        spark.conf.set(key, previous)
 
 
 def read_purchase_table(spark: SparkSession, name: str) -> DataFrame:
