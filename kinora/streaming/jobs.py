@@ -149,24 +149,6 @@ def start_log_dedup(
     return _trigger(writer, available_now).start()
 
 
-def daily_count_increments(parsed: DataFrame, days: int = LATENESS_DAYS) -> DataFrame:
-    """Per log date: rows that arrived in time and rows dropped as late.
-
-    A row counts when it arrived before midnight starting day ``days + 1``
-    after its log date; later rows are dropped and counted as such.
-    """
-    limit = F.date_add(F.col("log_date"), days + 1).cast("timestamp_ntz")
-    on_time = F.col("received_at") < limit
-    return (
-        parsed.where(F.col("log_date").isNotNull())
-        .groupBy("log_date")
-        .agg(
-            F.count(F.when(on_time, 1)).alias("logs"),
-            F.count(F.when(~on_time, 1)).alias("dropped_late"),
-        )
-    )
-
-
 def start_daily_log_counts(
     spark: SparkSession,
     landing: str,
@@ -179,24 +161,41 @@ def start_daily_log_counts(
     """Count logs per log date, accepting logs up to ``days`` days late.
 
     Lateness is decided per row from its own arrival time, so the counts do
-    not depend on how rows fall into batches.  The per-date totals (one row
-    per date, small) are kept as versions ``v=<batch>``; batch N merges its
-    increments into the newest version before N, so a replay rewrites the
-    same version and never counts a row twice.
+    not depend on how rows fall into batches, and a row that is too late is
+    counted as dropped instead of vanishing.  The running totals per date are
+    Spark's streaming aggregation state, kept in the checkpoint; it holds one
+    entry per calendar date, so it stays small whatever the volume.  Each
+    batch's updated totals replace those dates in a new version ``v=<batch>``
+    of the result, built from the newest version before it, so a replayed
+    batch rewrites the same version.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        increments = daily_count_increments(parsed_logs_with_arrival(batch), days)
+    def publish(updated: DataFrame, batch_id: int) -> None:
         previous = latest_version(spark, state_path, before=batch_id)
-        merged = increments if previous is None else (
-            previous.unionByName(increments).groupBy("log_date").agg(
-                F.sum("logs").cast("long").alias("logs"), F.sum("dropped_late").cast("long").alias("dropped_late")
-            )
-        )
+        if previous is None:
+            merged = updated
+        else:
+            kept = previous.join(updated.select("log_date"), "log_date", "left_anti")
+            merged = kept.unionByName(updated)
         merged.write.mode("overwrite").parquet(f"{state_path}/v={batch_id}")
 
     stream = read_landing(spark, landing, LOG_FEED_SCHEMA, files_per_batch)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    parsed = parsed_logs_with_arrival(stream)
+    limit = F.date_add(F.col("log_date"), days + 1).cast("timestamp_ntz")
+    totals = (
+        parsed.where(F.col("log_date").isNotNull())
+        .withColumn("on_time", F.col("received_at") < limit)
+        .groupBy("log_date")
+        .agg(
+            F.count(F.when(F.col("on_time"), 1)).alias("logs"),
+            F.count(F.when(~F.col("on_time"), 1)).alias("dropped_late"),
+        )
+    )
+    writer = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+    )
     return _trigger(writer, available_now).start()
 
 
