@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinora.functions.dates import parse_log_date
-from kinora.functions.xml import LOG_FIELDS, OK, with_log_fields
+from kinora.functions.xml import LOG_FIELDS, OK, PLAIN_DOCUMENT, with_log_fields
 
 PARSED_LOG_COLUMNS = ["id_review", "log_date", "device", "os", "location", "ip", "phone_number"]
 
@@ -42,3 +42,15 @@ def quarantined_logs(read: DataFrame) -> DataFrame:
 def parse_logs(raw_logs: DataFrame, log: str = "log", date_format: str = "MM-dd-yyyy") -> DataFrame:
     """Typed rows of the well-formed logs (the quarantine is :func:`quarantined_logs`)."""
     return parsed_logs(read_logs(raw_logs, log, date_format))
+
+
+def quarantine_raw_logs(raw_logs: DataFrame, log: str = "log") -> DataFrame:
+    """The quarantine computed straight from raw logs, parsing only what can fail.
+
+    A plain document is always well-formed, so those rows are skipped by a JVM
+    filter before any parsing; only NULL and irregular payloads are parsed.
+    The result equals :func:`quarantined_logs` over all rows.
+    """
+    payload = F.col(log)
+    candidates = raw_logs.where(payload.isNull() | ~payload.rlike(PLAIN_DOCUMENT))
+    return quarantined_logs(read_logs(candidates, log))

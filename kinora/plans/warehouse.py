@@ -23,13 +23,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinora.operators.dimensions import date_dimension_view_sql, dimension_view_sql
 from kinora.operators.fact import fact_table
-from kinora.operators.logs import parsed_logs, quarantined_logs, read_logs
+from kinora.operators.logs import parse_logs, quarantine_raw_logs
 from kinora.operators.purchases import (
     PURCHASE_COLUMNS,
     STAGED_PURCHASE_DDL,
@@ -136,20 +135,20 @@ def stage_reviews(spark: SparkSession, wh: Warehouse, review_rows: DataFrame, mo
 
 
 def stage_logs(spark: SparkSession, wh: Warehouse, review_logs: DataFrame, mode: str) -> None:
-    """Parse logs once, write typed rows as Avro and unreadable ones to quarantine."""
-    read = read_logs(review_logs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        path = wh.staged("logs_reviews")
-        write_avro(parsed_logs(read), path, mode=mode)
-        register_avro_table(spark, wh.table("logs_reviews"), path)
-        quarantine = quarantined_logs(read)
-        if "received_at" not in quarantine.columns:
-            quarantine = quarantine.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        catalog.write_table(
-            quarantine.select(*LOG_QUARANTINE_COLUMNS), wh.table("log_quarantine"), overwrite=mode == "overwrite"
-        )
-    finally:
-        read.unpersist()
+    """Write typed logs as Avro and unreadable payloads to the quarantine table.
+
+    The quarantine pass parses only NULL and irregular payloads, so no parsed
+    copy of the raw logs (payloads included) needs to be cached between the two writes.
+    """
+    path = wh.staged("logs_reviews")
+    write_avro(parse_logs(review_logs), path, mode=mode)
+    register_avro_table(spark, wh.table("logs_reviews"), path)
+    quarantine = quarantine_raw_logs(review_logs)
+    if "received_at" not in quarantine.columns:
+        quarantine = quarantine.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    catalog.write_table(
+        quarantine.select(*LOG_QUARANTINE_COLUMNS), wh.table("log_quarantine"), overwrite=mode == "overwrite"
+    )
 
 
 def create_dimension_views(spark: SparkSession, wh: Warehouse) -> None:

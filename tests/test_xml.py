@@ -84,3 +84,15 @@ def test_log_dates(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.d for r in df.select(parse_log_date(F.col("t")).alias("d")).collect()]
     assert [str(d) if d else None for d in got] == ["2021-04-25", None, None, None, None, None, None, None, "2021-12-31"]
+
+
+def test_quarantine_pass_equals_full_parse(spark, data_dir):
+    from collections import Counter
+
+    from kinora.operators.logs import quarantine_raw_logs, quarantined_logs, read_logs
+
+    for scale in ("odd", "sf0.01"):
+        raw = feeds.read_review_logs(spark, tables(data_dir, scale))
+        fast = Counter(tuple(r) for r in quarantine_raw_logs(raw).collect())
+        full = Counter(tuple(r) for r in quarantined_logs(read_logs(raw)).collect())
+        assert fast == full and len(full) > 0
