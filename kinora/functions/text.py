@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The six characters a token boundary is made of: space, tab, line feed,
@@ -40,9 +40,11 @@ def _stop_words(language: str) -> tuple[str, ...]:
     return tuple(StopWordsRemover.loadDefaultStopWords(language))
 
 
-def default_stop_words(spark: SparkSession, language: str = "english") -> list[str]:
-    """Spark ML's default stop-word list for ``language`` (181 words for English)."""
-    _ = spark  # the list is loaded through the session's JVM
+def default_stop_words(language: str = "english") -> list[str]:
+    """Spark ML's default stop-word list for ``language`` (181 words for English).
+
+    The list is loaded from Spark ML through the active session's JVM.
+    """
     return list(_stop_words(language))
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinora.functions.dates import SEASON_MONTHS, SEASONS, date_parts, season, season_sql
+from kinora.functions.dates import SEASONS, date_parts, season, season_sql
 from kinora.session import checkpoint_root
 
 
@@ -114,13 +114,3 @@ def merge_dimension(existing: DataFrame, values: DataFrame, column: str, id_colu
     added = numbered.select((F.lit(start) + F.col("_new_id")).cast("long").alias(id_column), column)
     return existing.select(id_column, column).unionByName(added)
 
-
-__all__ = [
-    "SEASON_MONTHS",
-    "dimension",
-    "dense_keys",
-    "date_dimension",
-    "dimension_view_sql",
-    "date_dimension_view_sql",
-    "merge_dimension",
-]

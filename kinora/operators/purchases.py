@@ -107,7 +107,6 @@ def stage_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
-def line_amount(purchases: DataFrame) -> Column:
+def line_amount() -> Column:
     """Quantity times exactly widened unit price; NULL when either is NULL."""
-    _ = purchases
     return F.col("quantity").cast("long") * float_to_double_exact(F.col("unit_price"))

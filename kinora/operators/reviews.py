@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinora.functions.text import (
@@ -34,7 +34,7 @@ def label_reviews(
     Repeated rows and ids are kept.
     """
     if stop_words is None:
-        stop_words = default_stop_words(reviews.sparkSession)
+        stop_words = default_stop_words()
     label = positive_review(text, keyword, stop_words)
     return reviews.select("cid", "id_review", label.alias("positive_review"))
 
@@ -44,10 +44,8 @@ def review_tokens(reviews: DataFrame, text: str = "review_str") -> DataFrame:
     return reviews.select("id_review", tokenize(F.col(text)).alias("tokens"))
 
 
-def review_clean_tokens(
-    reviews: DataFrame, spark: SparkSession | None = None, text: str = "review_str"
-) -> DataFrame:
+def review_clean_tokens(reviews: DataFrame, text: str = "review_str") -> DataFrame:
     """``id_review`` with tokens minus the default English stop words."""
-    words = default_stop_words(spark or reviews.sparkSession)
+    words = default_stop_words()
     clean = remove_stop_words(tokenize(F.col(text)), words)
     return reviews.select("id_review", clean.alias("clean_tokens"))

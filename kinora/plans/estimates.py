@@ -75,7 +75,7 @@ def approx_distinct_customers_report(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_line_amount_quantiles(purchases: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per country: exact number of line amounts and approximate p50 and p90."""
-    amounts = purchases.select("country", line_amount(purchases).alias("amount")).where(F.col("amount").isNotNull())
+    amounts = purchases.select("country", line_amount().alias("amount")).where(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
     return (
         amounts.groupBy("country")

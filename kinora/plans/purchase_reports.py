@@ -79,7 +79,7 @@ def country_monthly_revenue(purchases: DataFrame) -> DataFrame:
             F.year("invoice_date").alias("year"),
             F.month("invoice_date").alias("month"),
             "invoice_number",
-            line_amount(purchases).alias("amount"),
+            line_amount().alias("amount"),
         )
         .groupBy("country", "year", "month")
         .agg(
@@ -101,7 +101,7 @@ def cancellation_summary(purchases: DataFrame) -> DataFrame:
     """Invoices, cancelled invoices, cancelled lines and value per country."""
     cancelled = F.col("invoice_number").startswith("C")
     return (
-        purchases.select("country", "invoice_number", cancelled.alias("cancelled"), line_amount(purchases).alias("amount"))
+        purchases.select("country", "invoice_number", cancelled.alias("cancelled"), line_amount().alias("amount"))
         .groupBy("country")
         .agg(
             F.countDistinct("invoice_number").alias("invoices"),
@@ -124,7 +124,7 @@ FROM priced GROUP BY 1
 def invoice_totals(purchases: DataFrame) -> DataFrame:
     """One row per invoice: lines, units, total value, first time, customers."""
     return (
-        purchases.select("invoice_number", "quantity", "invoice_date", "customer_id", line_amount(purchases).alias("amount"))
+        purchases.select("invoice_number", "quantity", "invoice_date", "customer_id", line_amount().alias("amount"))
         .groupBy("invoice_number")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -156,7 +156,7 @@ SELECT customer_id, SUM(amount) AS spend, COUNT(*) AS lines FROM priced GROUP BY
 def top_products_by_revenue(purchases: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` stock codes by revenue, ties by code; codes with NULL revenue left out."""
     revenue = (
-        purchases.select("stock_code", line_amount(purchases).alias("amount"))
+        purchases.select("stock_code", line_amount().alias("amount"))
         .groupBy("stock_code")
         .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
         .where(F.col("revenue").isNotNull())
@@ -203,7 +203,7 @@ def customer_rfm(purchases: DataFrame) -> DataFrame:
             "customer_id",
             "invoice_date",
             F.when(~F.col("invoice_number").startswith("C"), F.col("invoice_number")).alias("order_invoice"),
-            line_amount(purchases).alias("amount"),
+            line_amount().alias("amount"),
         )
         .groupBy("customer_id")
         .agg(

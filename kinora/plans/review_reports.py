@@ -79,7 +79,7 @@ def review_duplicates(reviews: DataFrame) -> DataFrame:
 
     NULL counts as one value among texts and customers.
     """
-    words = default_stop_words(reviews.sparkSession)
+    words = default_stop_words()
     with_label = reviews.select("id_review", "cid", "review_str", positive_review(stop_words=words).alias("label"))
     return (
         with_label.groupBy("id_review")

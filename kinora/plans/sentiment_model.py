@@ -41,7 +41,7 @@ def sentiment_pipeline(features: int = FEATURES) -> Pipeline:
 
 def split_reviews(reviews: DataFrame, held_out_percent: int = HELD_OUT_PERCENT) -> DataFrame:
     """Reviews with ``text``, rule ``label`` and ``split`` (train or test, by id hash)."""
-    words = default_stop_words(reviews.sparkSession)
+    words = default_stop_words()
     label = positive_review("review_str", stop_words=words)
     bucket = F.pmod(F.xxhash64("id_review"), F.lit(100))
     return reviews.select(

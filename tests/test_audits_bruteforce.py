@@ -1,6 +1,5 @@
 """Audits, estimates and samples checked against brute force in pandas on the odd tables."""
 
-import datetime as dt
 import math
 import re
 
@@ -129,7 +128,7 @@ def test_quantiles_are_observed_amounts_with_close_ranks(spark, frames):
     from kinora.plans.inputs import purchase_table
 
     table = purchase_table(spark, folder)
-    amounts = table.select("country", line_amount(table).alias("a")).dropna(subset=["a"]).toPandas()
+    amounts = table.select("country", line_amount().alias("a")).dropna(subset=["a"]).toPandas()
     for r in estimates.approx_line_amount_quantiles_report(spark, folder).collect():
         values = sorted(amounts[amounts.country == r.country].a) if r.country is not None else sorted(
             amounts[amounts.country.isna()].a

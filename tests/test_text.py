@@ -51,7 +51,7 @@ def test_tokenize_matches_spark_ml_tokenizer(spark, texts):
 @given(st.lists(st.text(ALPHABET, max_size=12), min_size=1, max_size=8))
 def test_keyword_rule_matches_token_membership(spark, texts):
     df = spark.createDataFrame([(i, t + " GOOD" if i % 2 else t) for i, t in enumerate(texts)], "i int, review_str string")
-    words = default_stop_words(spark)
+    words = default_stop_words()
     rows = df.select(
         tokenize(F.col("review_str")).alias("tokens"), contains_token(F.col("review_str"), "good", words).alias("hit")
     ).collect()
@@ -60,7 +60,7 @@ def test_keyword_rule_matches_token_membership(spark, texts):
 
 
 def test_stop_words_match_spark_ml_remover(spark):
-    words = default_stop_words(spark)
+    words = default_stop_words()
     assert len(words) == 181 and "good" not in words
     df = spark.createDataFrame([("The film and I were GOOD the end",), ("",), ("a a b",)], "review_str string")
     tokenized = Tokenizer(inputCol="review_str", outputCol="words").transform(df)
