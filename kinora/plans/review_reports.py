@@ -7,7 +7,7 @@ report forms the review x log x purchase fan-out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinora.operators.fact import NATURAL_KEYS, customer_totals
@@ -70,7 +70,7 @@ def review_word_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return review_word_counts(review_clean_tokens(feeds.read_review_rows(spark, tables_dir)))
 
 
-def _distinct_with_null(column: str) -> F.Column:
+def _distinct_with_null(column: str) -> Column:
     return F.countDistinct(column) + F.max(F.when(F.col(column).isNull(), 1).otherwise(0))
 
 
