@@ -80,11 +80,17 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_purchase_upload_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Purchase upload CSV files: eight columns by position plus the file each line came from."""
+    """Purchase upload CSV files: eight columns by position plus the upload file of each line.
+
+    The upload file is the ``source_file=<name>`` folder when files are filed
+    that way, else the file's own name.
+    """
     from kinora.sources.files import read_csv_positional
 
     lines = read_csv_positional(spark, path, PURCHASE_ROW_COLUMNS[:-1])
-    return lines.withColumn("source_file", F.regexp_extract(F.input_file_name(), "([^/]+)$", 1))
+    if "source_file" not in lines.columns:
+        lines = lines.withColumn("source_file", F.regexp_extract(F.input_file_name(), "([^/]+)$", 1))
+    return lines.select(*PURCHASE_ROW_COLUMNS)
 
 
 def read_purchase_rows(spark: SparkSession, root: str) -> DataFrame:

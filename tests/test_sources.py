@@ -52,7 +52,7 @@ def test_purchase_upload_csv_by_position(spark):
 def test_csv_round_trips(spark):
     folder = scratch()
     # Made-up review texts with newlines, quotes, tabs and accents.
-    rows = [("1", "10", 'line one\nline "two"\tend'), ("2", None, "Zürich, ok"), ("3", "30", None)]
+    rows = [("1", "10", 'line one\nline "two"\tend'), ("2", None, "Zürich, ok"), ("3", "30", None), ("4", " 40", "  padded  ")]
     df = spark.createDataFrame(rows, "id_review string, cid string, review_str string")
     write_csv(df, f"{folder}/with_header")
     back = read_csv_text(spark, f"{folder}/with_header", escape='"', multi_line=True)
