@@ -96,11 +96,11 @@ def date_dimension_view_sql(source: str, column: str = "log_date") -> str:
     )
 
 
-def merge_dimension(existing: DataFrame, values: DataFrame, column: str, id_column: str) -> DataFrame:
-    """Add values not yet in ``existing`` without renumbering it.
+def new_dimension_rows(existing: DataFrame, values: DataFrame, column: str, id_column: str) -> DataFrame:
+    """Rows for the values not yet in ``existing``, keyed after its largest key.
 
-    New values get keys after the largest existing key, in ascending order
-    with NULL first; existing keys never change.  NULL is matched as a value.
+    New values are numbered in ascending order with NULL first, starting
+    after the largest existing key; NULL is matched as a value.
     """
     seen = existing.select(F.col(column).alias("_seen"))
     fresh = (
@@ -111,6 +111,9 @@ def merge_dimension(existing: DataFrame, values: DataFrame, column: str, id_colu
     )
     start = existing.agg(F.max(id_column)).first()[0] or 0
     numbered = dimension(fresh, column, "_new_id")
-    added = numbered.select((F.lit(start) + F.col("_new_id")).cast("long").alias(id_column), column)
-    return existing.select(id_column, column).unionByName(added)
+    return numbered.select((F.lit(start) + F.col("_new_id")).cast("long").alias(id_column), column)
+
 
+def merge_dimension(existing: DataFrame, values: DataFrame, column: str, id_column: str) -> DataFrame:
+    """``existing`` plus keys for its new values; existing keys never change."""
+    return existing.select(id_column, column).unionByName(new_dimension_rows(existing, values, column, id_column))

@@ -23,7 +23,7 @@ from kinora.operators.reviews import positive_review
 from kinora.sources import feeds
 
 HELD_OUT_PERCENT = 20
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 
 
 def sentiment_pipeline(features: int = FEATURES) -> Pipeline:
@@ -34,7 +34,7 @@ def sentiment_pipeline(features: int = FEATURES) -> Pipeline:
             StopWordsRemover(inputCol="words", outputCol="terms"),
             HashingTF(inputCol="terms", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
         ]
     )
 
