@@ -78,19 +78,28 @@ def _typed_columns(classified: DataFrame) -> list[Column]:
     ]
 
 
-def accepted_purchases(raw: DataFrame, keep_source: bool = False) -> DataFrame:
-    """Accepted upload lines typed as the purchase table (optionally with ``source_file``)."""
-    classified = classify_purchase_lines(raw).where(F.col("reason").isNull())
-    cols = _typed_columns(classified)
+def accepted_from_classified(classified: DataFrame, keep_source: bool = False) -> DataFrame:
+    """Accepted lines of :func:`classify_purchase_lines` output, typed as the purchase table."""
+    accepted = classified.where(F.col("reason").isNull())
+    cols = _typed_columns(accepted)
     if keep_source:
         cols.append(F.col("source_file"))
-    return classified.select(*cols)
+    return accepted.select(*cols)
+
+
+def rejected_from_classified(classified: DataFrame) -> DataFrame:
+    """Refused lines of :func:`classify_purchase_lines` output: raw columns plus ``reason``."""
+    return classified.where(F.col("reason").isNotNull()).select(*PURCHASE_ROW_COLUMNS, "reason")
+
+
+def accepted_purchases(raw: DataFrame, keep_source: bool = False) -> DataFrame:
+    """Accepted upload lines typed as the purchase table (optionally with ``source_file``)."""
+    return accepted_from_classified(classify_purchase_lines(raw), keep_source)
 
 
 def rejected_purchases(raw: DataFrame) -> DataFrame:
     """Refused upload lines: the nine raw columns unchanged plus ``reason``."""
-    classified = classify_purchase_lines(raw).where(F.col("reason").isNotNull())
-    return classified.select(*PURCHASE_ROW_COLUMNS, "reason")
+    return rejected_from_classified(classify_purchase_lines(raw))
 
 
 def purchase_table_after_load(stored: DataFrame, raw: DataFrame) -> DataFrame:

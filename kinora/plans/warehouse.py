@@ -23,6 +23,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,9 @@ from kinora.operators.logs import parse_logs, quarantine_raw_logs
 from kinora.operators.purchases import (
     PURCHASE_COLUMNS,
     STAGED_PURCHASE_DDL,
-    accepted_purchases,
-    rejected_purchases,
+    accepted_from_classified,
+    classify_purchase_lines,
+    rejected_from_classified,
     stage_purchases,
 )
 from kinora.operators.reviews import label_reviews
@@ -102,8 +104,12 @@ def load_purchases(
     catalog.create_partitioned_table(
         spark, rejects, PURCHASE_REJECT_DDL, "source_file", f"{wh.database_path}/purchase_rejects"
     )
-    accepted = accepted_purchases(purchase_rows, keep_source=True)
-    refused = rejected_purchases(purchase_rows).select(
+    # One classification feeds both tables.  Persisting it also keeps Catalyst
+    # from copying the accept/refuse test into each scan, so every line is
+    # parsed once, after the feed has been spread over the cluster.
+    classified = classify_purchase_lines(purchase_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = accepted_from_classified(classified, keep_source=True)
+    refused = rejected_from_classified(classified).select(
         *[c for c in PURCHASE_ROW_COLUMNS if c != "source_file"], "reason", "source_file"
     )
     inserts = [
@@ -114,9 +120,12 @@ def load_purchases(
         seed = stored_purchases.select(*PURCHASE_COLUMNS, F.lit("stored").alias("load_id"))
         inserts.append((seed, table, True))
     # The inserts write disjoint partitions, so they run as concurrent jobs.
-    with catalog.dynamic_partition_overwrite(spark), ThreadPoolExecutor(max_workers=len(inserts)) as pool:
-        for done in [pool.submit(catalog.insert_partitions, *args) for args in inserts]:
-            done.result()
+    try:
+        with catalog.dynamic_partition_overwrite(spark), ThreadPoolExecutor(max_workers=len(inserts)) as pool:
+            for done in [pool.submit(catalog.insert_partitions, *args) for args in inserts]:
+                done.result()
+    finally:
+        classified.unpersist()
 
 
 def stage_purchase_file(spark: SparkSession, wh: Warehouse, mode: str) -> None:
