@@ -48,14 +48,21 @@ def review_clean_tokens_report(spark: SparkSession, tables_dir: str) -> DataFram
 def review_word_counts(clean: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` tokens by occurrences (ties by token) with the rows containing them.
 
-    Each review row gets an id, tokens are counted per (token, row) and then
-    per token; both steps combine map-side, so a very common word costs one
-    partial count per task, not one record per occurrence.
+    Every token of a row contributes one occurrence and every distinct token
+    of a row one review, from a single explode; the aggregation per token
+    combines map-side, so the shuffle carries about one record per word of
+    the vocabulary per task rather than one per word of text.
     """
-    rows = clean.select(F.monotonically_increasing_id().alias("_row"), "clean_tokens")
-    tokens = rows.select("_row", F.explode("clean_tokens").alias("token")).where(F.col("token") != "")
-    per_row = tokens.groupBy("token", "_row").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_row.groupBy("token").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("reviews"))
+    tokens = F.filter(F.col("clean_tokens"), lambda t: t != F.lit(""))
+    weighted = F.concat(
+        F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(1).alias("o"), F.lit(0).alias("r"))),
+        F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("token"), F.lit(0).alias("o"), F.lit(1).alias("r"))),
+    )
+    totals = (
+        clean.select(F.explode(weighted).alias("w"))
+        .groupBy(F.col("w.token").alias("token"))
+        .agg(F.sum("w.o").alias("occurrences"), F.sum("w.r").alias("reviews"))
+    )
     ranked = totals.orderBy(F.col("occurrences").desc(), F.col("token").asc()).limit(top)
     order = Window.orderBy(F.col("occurrences").desc(), F.col("token").asc())
     return ranked.select(

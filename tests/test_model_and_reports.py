@@ -72,3 +72,21 @@ def test_review_reports_match_pandas(spark, data_dir):
 
     words = {r.token: (r.rank, r.occurrences, r.reviews) for r in review_reports.review_word_counts_report(spark, folder).collect()}
     assert len(words) == 100 and sorted(v[0] for v in words.values()) == list(range(1, 101))
+
+
+def test_word_counts_match_pandas(spark, data_dir):
+    from collections import Counter
+
+    from kinora.operators.reviews import review_clean_tokens
+
+    folder = tables(data_dir, "sf0.01")
+    rows = review_clean_tokens(feeds.read_review_rows(spark, folder)).collect()
+    occurrences, reviews = Counter(), Counter()
+    for r in rows:
+        tokens = [t for t in (r.clean_tokens or []) if t != ""]
+        occurrences.update(tokens)
+        reviews.update(set(tokens))
+    ranked = sorted(occurrences, key=lambda t: (-occurrences[t], t.encode("utf-8")))[:100]
+    want = [(i + 1, t, occurrences[t], reviews[t]) for i, t in enumerate(ranked)]
+    got = [tuple(r) for r in review_reports.review_word_counts_report(spark, folder).orderBy("rank").collect()]
+    assert got == want
