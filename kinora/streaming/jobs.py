@@ -157,17 +157,23 @@ def start_daily_log_counts(
     files_per_batch: int | None = None,
     available_now: bool = True,
     days: int = LATENESS_DAYS,
+    final_path: str | None = None,
 ) -> StreamingQuery:
     """Count logs per log date, accepting logs up to ``days`` days late.
 
     Lateness is decided per row from its own arrival time, so the counts do
     not depend on how rows fall into batches, and a row that is too late is
-    counted as dropped instead of vanishing.  The running totals per date are
-    Spark's streaming aggregation state, kept in the checkpoint; it holds one
-    entry per calendar date, so it stays small whatever the volume.  Each
-    batch's updated totals replace those dates in a new version ``v=<batch>``
-    of the result, built from the newest version before it, so a replayed
-    batch rewrites the same version.
+    counted as dropped instead of vanishing.  The running totals per date
+    (and each date's latest arrival) are Spark's streaming aggregation state,
+    kept in the checkpoint; it holds one entry per calendar date, so it stays
+    small whatever the volume.
+
+    Each batch's updated totals replace those dates in a new version
+    ``v=<batch>`` of the result, built from the newest version before it, so
+    a replayed batch rewrites the same version.  Once the feed has moved past
+    a date's limit (some log arrived at or after it), that date's ``logs``
+    can no longer change; with ``final_path`` such dates are appended there
+    once, in the batch that finalises them.
     """
 
     def publish(updated: DataFrame, batch_id: int) -> None:
@@ -175,9 +181,20 @@ def start_daily_log_counts(
         if previous is None:
             merged = updated
         else:
-            kept = previous.join(updated.select("log_date"), "log_date", "left_anti")
+            kept = previous.select(*updated.columns).join(updated.select("log_date"), "log_date", "left_anti")
             merged = kept.unionByName(updated)
-        merged.write.mode("overwrite").parquet(f"{state_path}/v={batch_id}")
+        progress = merged.agg(F.max("last_arrival")).first()[0]
+        limit = F.date_add(F.col("log_date"), days + 1).cast("timestamp_ntz")
+        flagged = merged.withColumn(
+            "final", F.lit(progress).cast("timestamp_ntz").isNotNull() & (F.lit(progress).cast("timestamp_ntz") >= limit)
+        )
+        flagged.write.mode("overwrite").parquet(f"{state_path}/v={batch_id}")
+        if final_path:
+            was_final = previous.where("final").select("log_date") if previous is not None else None
+            newly = flagged.where("final")
+            if was_final is not None:
+                newly = newly.join(was_final, "log_date", "left_anti")
+            write_batch(newly.select("log_date", "logs", "dropped_late"), final_path, batch_id)
 
     stream = read_landing(spark, landing, LOG_FEED_SCHEMA, files_per_batch)
     parsed = parsed_logs_with_arrival(stream)
@@ -189,6 +206,7 @@ def start_daily_log_counts(
         .agg(
             F.count(F.when(F.col("on_time"), 1)).alias("logs"),
             F.count(F.when(~F.col("on_time"), 1)).alias("dropped_late"),
+            F.max("received_at").alias("last_arrival"),
         )
     )
     writer = (

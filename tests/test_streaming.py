@@ -54,7 +54,14 @@ def test_dedup_and_daily_counts(spark):
     unique = spark.read.parquet(f"{run}/unique").collect()
     assert len(unique) == len(set(FIRST + SECOND))
 
-    run_available(jobs.start_daily_log_counts(spark, f"{run}/landing", f"{run}/state", f"{run}/ck-daily", 1))
+    run_available(
+        jobs.start_daily_log_counts(
+            spark, f"{run}/landing", f"{run}/state", f"{run}/ck-daily", 1, final_path=f"{run}/final"
+        )
+    )
     counts = {str(r.log_date): (r.logs, r.dropped_late) for r in jobs.latest_version(spark, f"{run}/state").collect()}
     # A log of 2021-03-01 counts when it arrives before 2021-04-01 00:00; the one at midnight is late.
     assert counts == {"2021-03-01": (3, 1)}
+    # The midnight arrival moves the feed past the date's limit, so the date is emitted as final once.
+    final = [(str(r.log_date), r.logs) for r in spark.read.parquet(f"{run}/final").collect()]
+    assert final == [("2021-03-01", 3)]
