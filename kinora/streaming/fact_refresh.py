@@ -28,10 +28,7 @@ def refresh_fact(
 ) -> DataFrame:
     """Recompute dimensions and fact from the staged streams; write version ``version``."""
     logs = read_batches(spark, parsed_logs_path, PARSED_LOG_SCHEMA)
-    try:
-        reviews = spark.read.parquet(labelled_path)
-    except Exception:
-        reviews = spark.createDataFrame([], LABELLED_SCHEMA)
+    reviews = read_batches(spark, labelled_path, LABELLED_SCHEMA)
     staged = stage_purchases(catalog.read_purchase_table(spark, purchase_table))
     fact = fact_table(
         logs,
@@ -45,3 +42,31 @@ def refresh_fact(
     path = f"{output_path}/v={version}"
     fact.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class FactRefresher:
+    """Per-batch callback that refreshes the fact after any of the streams commits a batch.
+
+    Versions are numbered after the newest one on storage, so a restarted
+    application continues the sequence; refreshes are serialised, since the
+    streams' batches may finish concurrently.
+    """
+
+    def __init__(self, spark: SparkSession, parsed_logs_path: str, labelled_path: str, purchase_table: str, output_path: str):
+        import threading
+
+        self.spark = spark
+        self.paths = (parsed_logs_path, labelled_path, purchase_table, output_path)
+        self.lock = threading.Lock()
+
+    def __call__(self, _batch_id: int) -> None:
+        from kinora.streaming.jobs import latest_version_number
+
+        with self.lock:
+            version = (latest_version_number(self.spark, self.paths[3]) or 0) + 1
+            refresh_fact(self.spark, *self.paths, version)
+
+    def latest(self) -> DataFrame:
+        from kinora.streaming.jobs import latest_version
+
+        return latest_version(self.spark, self.paths[3])

@@ -8,6 +8,8 @@ Restarting with the same checkpoint resumes after the last committed batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +50,13 @@ def start_log_parse(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Parse arriving logs; typed rows and quarantined payloads go to two sinks.
 
     Each batch is parsed once and both outputs are written to that batch's
     folders, so a replayed batch replaces, never duplicates, its rows.
+    ``after_batch`` runs once a batch's outputs are written.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -62,6 +66,8 @@ def start_log_parse(
             write_batch(quarantined_logs(read), quarantine_path, batch_id)
         finally:
             read.unpersist()
+        if after_batch is not None:
+            after_batch(batch_id)
 
     stream = read_landing(spark, landing, LOG_FEED_SCHEMA, files_per_batch)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -75,16 +81,30 @@ def start_review_classify(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Label arriving reviews into a Parquet file sink (exactly-once by its commit log)."""
+    """Label arriving reviews into a Parquet sink, exactly once.
+
+    Without ``after_batch`` this is Spark's file sink (exactly-once by its
+    commit log).  With it, each batch goes to its own replaceable folder and
+    ``after_batch`` runs once the batch is written.
+    """
     stream = read_landing(spark, landing, REVIEW_FEED_SCHEMA, files_per_batch)
-    writer = (
-        label_reviews(stream)
-        .writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    labelled = label_reviews(stream)
+    if after_batch is None:
+        writer = (
+            labelled.writeStream.format("parquet")
+            .option("path", output_path)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+        )
+        return _trigger(writer, available_now).start()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, output_path, batch_id)
+        after_batch(batch_id)
+
+    writer = labelled.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
@@ -96,6 +116,7 @@ def start_purchase_load(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Append accepted upload lines to the purchase table as they arrive.
 
@@ -112,6 +133,8 @@ def start_purchase_load(
             write_batch(rejected_purchases(lines), quarantine_path, batch_id)
         finally:
             lines.unpersist()
+        if after_batch is not None:
+            after_batch(batch_id)
 
     stream = read_landing(spark, landing, PURCHASE_FEED_SCHEMA, files_per_batch)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -223,20 +246,23 @@ def parsed_logs_with_arrival(raw: DataFrame) -> DataFrame:
     return read.where(F.col("status") == "ok").select("id_review", "log_date", "received_at")
 
 
-def latest_version(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest ``v=<n>`` folder under ``state_path`` (optionally with n < ``before``)."""
+def _version_numbers(spark: SparkSession, state_path: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(state_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            n = int(name[2:])
-            if before is None or n < before:
-                versions.append(n)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{state_path}/v={max(versions)}")
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return [int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()]
+
+
+def latest_version_number(spark: SparkSession, state_path: str, before: int | None = None) -> int | None:
+    """The number of the newest ``v=<n>`` folder under ``state_path`` (optionally n < ``before``)."""
+    versions = [n for n in _version_numbers(spark, state_path) if before is None or n < before]
+    return max(versions) if versions else None
+
+
+def latest_version(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame | None:
+    """The newest ``v=<n>`` folder under ``state_path`` (optionally with n < ``before``)."""
+    n = latest_version_number(spark, state_path, before)
+    return None if n is None else spark.read.parquet(f"{state_path}/v={n}")
