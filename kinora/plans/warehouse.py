@@ -37,6 +37,7 @@ from kinora.operators.purchases import (
     classify_purchase_lines,
     rejected_from_classified,
     stage_purchases,
+    upload_bucket,
 )
 from kinora.operators.reviews import label_reviews
 from kinora.sources import catalog
@@ -49,9 +50,7 @@ from kinora.sources.files import (
     write_csv,
 )
 
-PURCHASE_REJECT_DDL = ", ".join(
-    [f"{c} STRING" for c in PURCHASE_ROW_COLUMNS if c != "source_file"] + ["reason STRING", "source_file STRING"]
-)
+PURCHASE_REJECT_DDL = ", ".join([f"{c} STRING" for c in PURCHASE_ROW_COLUMNS] + ["reason STRING", "load_id STRING"])
 LOG_QUARANTINE_COLUMNS = ["id_review", "log", "received_at", "reason"]
 
 # Dimension views: (view name, column, key column).
@@ -94,15 +93,18 @@ def load_purchases(
     """Create the purchase table if absent and load the accepted upload lines.
 
     ``stored_purchases`` seeds a newly created table with the rows earlier
-    loads hold.  With ``replace_files`` each upload file's partition is
-    replaced, so loading the same files again never doubles them; otherwise
-    lines are appended, so a plain rerun appends them again.
+    loads hold.  Upload files are filed into hash buckets of their names
+    (:func:`upload_bucket`).  With ``replace_files`` every bucket the load
+    touches is replaced, so loading the same files again never doubles them
+    (the caller passes every file of those buckets, as a full load or
+    :func:`resume_purchase_load` does); otherwise lines are appended, so a
+    plain rerun appends them again.  Refused lines are replaced per bucket.
     """
     table = wh.table("user_purchase")
     created = catalog.create_purchase_table(spark, table, f"{wh.database_path}/user_purchase")
     rejects = wh.table("purchase_rejects")
     catalog.create_partitioned_table(
-        spark, rejects, PURCHASE_REJECT_DDL, "source_file", f"{wh.database_path}/purchase_rejects"
+        spark, rejects, PURCHASE_REJECT_DDL, "load_id", f"{wh.database_path}/purchase_rejects"
     )
     # One classification feeds both tables.  Persisting it also keeps Catalyst
     # from copying the accept/refuse test into each scan, so every line is
@@ -110,10 +112,10 @@ def load_purchases(
     classified = classify_purchase_lines(purchase_rows).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = accepted_from_classified(classified, keep_source=True)
     refused = rejected_from_classified(classified).select(
-        *[c for c in PURCHASE_ROW_COLUMNS if c != "source_file"], "reason", "source_file"
+        *PURCHASE_ROW_COLUMNS, "reason", upload_bucket(F.col("source_file")).alias("load_id")
     )
     inserts = [
-        (accepted.select(*PURCHASE_COLUMNS, F.col("source_file").alias("load_id")), table, replace_files),
+        (accepted.select(*PURCHASE_COLUMNS, upload_bucket(F.col("source_file")).alias("load_id")), table, replace_files),
         (refused, rejects, True),
     ]
     if created and stored_purchases is not None:

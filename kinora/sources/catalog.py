@@ -23,8 +23,9 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def create_purchase_table(spark: SparkSession, name: str, location: str | None = None) -> bool:
     """Create the typed purchase table if absent; True when it was created now.
 
-    The table is partitioned by ``load_id``, the upload file (or load) a row came
-    from, so a load can replace exactly the files it re-delivers.
+    The table is partitioned by ``load_id``: the hash bucket of the upload file
+    a row came from, the stored rows, or a stream batch, so a load can replace
+    exactly the files it delivers again.
     """
     if table_exists(spark, name):
         return False
