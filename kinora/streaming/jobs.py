@@ -153,8 +153,10 @@ def start_log_dedup(
     """Drop repeated deliveries (equal id, payload and arrival time) of arriving logs.
 
     The seen-row state holds a SHA-256 digest of the payload rather than the
-    payload itself, and the watermark on ``received_at`` (the feed arrives in
-    that order) lets Spark evict keys older than ``delay``.
+    payload itself, and the watermark on the arrival time (the feed arrives
+    in that order) lets Spark evict keys older than ``delay``.  The key keeps
+    ``received_at`` itself: the zoned copy the watermark needs can map two
+    local times onto one instant around a daylight-saving change.
     """
     stream = read_landing(spark, landing, LOG_FEED_SCHEMA, files_per_batch)
     keyed = (
@@ -162,7 +164,7 @@ def start_log_dedup(
         .withColumn("_arrival", F.col("received_at").cast("timestamp"))
         .withWatermark("_arrival", delay)
     )
-    unique = keyed.dropDuplicates(["id_review", "_digest", "_arrival"]).drop("_digest", "_arrival")
+    unique = keyed.dropDuplicates(["id_review", "_digest", "received_at", "_arrival"]).drop("_digest", "_arrival")
     writer = (
         unique.writeStream.format("parquet")
         .option("path", output_path)
