@@ -250,3 +250,15 @@ CUSTOMER_REVIEW_SUMMARY_SQL = PURCHASE_TABLE_SQL + """
 SELECT p.cid, p.reviews, p.positive, COALESCE(s.lines, 0) AS lines, s.spend
 FROM per_cid p LEFT JOIN spend s ON p.cid = s.customer_id
 """
+
+
+REVIEW_TOKENS_SQL = r"""
+SELECT id_review,
+       CASE
+         WHEN review_str IS NULL THEN NULL
+         WHEN lower(review_str) <> '' AND regexp_replace(lower(review_str), '[ \t\n\x0B\f\r]+$', '') = ''
+           THEN CAST([] AS VARCHAR[])
+         ELSE string_split_regex(regexp_replace(lower(review_str), '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]')
+       END AS tokens
+FROM review_rows
+"""
