@@ -140,3 +140,30 @@ def test_build_keeps_stored_rows_and_reruns_do_not_double(spark, data_dir):
     assert spark.table(f"{db}.user_purchase_staged").count() == expected
     build_warehouse(spark, *args, database=db, rebuild=True)
     assert spark.table(f"{db}.user_purchase").count() == expected
+
+
+def test_restarted_load_holds_every_line_once(spark, data_dir):
+    from collections import Counter
+
+    from kinora.operators.purchases import accepted_purchases, rejected_purchases
+    from kinora.plans.purchase_jobs import resume_purchase_load
+    from kinora.plans.warehouse import Warehouse
+    from kinora.sources import catalog, feeds
+    from kinora.sources.feeds import PURCHASE_ROW_COLUMNS
+
+    folder = tables(data_dir, "odd")
+    raw, stored = feeds.read_purchase_rows(spark, folder), feeds.read_stored_purchases(spark, folder)
+    wh = Warehouse(new_run_dir(spark, "restart"), unique_name("restart"))
+    catalog.create_database(spark, wh.database, wh.database_path)
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    # The first run stops after half of the upload files; the second resumes; the third finds nothing to do.
+    resume_purchase_load(spark, wh, raw.where(F.col("source_file").isin(files[: len(files) // 2])), stored)
+    resume_purchase_load(spark, wh, raw, stored)
+    resume_purchase_load(spark, wh, raw, stored)
+
+    table = Counter(tuple(r) for r in spark.table(wh.table("user_purchase")).drop("load_id").collect())
+    once = Counter(tuple(r) for r in stored.collect()) + Counter(tuple(r) for r in accepted_purchases(raw).collect())
+    assert table == once
+    rejects = spark.table(wh.table("purchase_rejects")).select(*PURCHASE_ROW_COLUMNS, "reason")
+    assert Counter(tuple(r) for r in rejects.collect()) == Counter(tuple(r) for r in rejected_purchases(raw).collect())
+    assert spark.table(wh.table("purchase_load_progress")).count() == len(files)
