@@ -37,15 +37,6 @@ def season(month: Column, labels: dict[str, str] = SEASONS) -> Column:
     return result.otherwise(F.lit(labels["winter"]))
 
 
-def season_sql(month_sql: str, labels: dict[str, str] = SEASONS) -> str:
-    """The same rule as :func:`season`, as a SQL ``CASE`` expression over ``month_sql``."""
-    arms = " ".join(
-        f"WHEN {month_sql} BETWEEN {first} AND {last} THEN '{labels[name]}'"
-        for name, first, last in SEASON_MONTHS
-    )
-    return f"CASE {arms} ELSE '{labels['winter']}' END"
-
-
 def date_parts(date: Column) -> list[Column]:
     """Day of month, month and year of ``date`` as BIGINT columns."""
     return [

@@ -50,8 +50,8 @@ def default_stop_words(language: str = "english") -> list[str]:
 
 def remove_stop_words(tokens: Column, stop_words: list[str]) -> Column:
     """Drop every token equal to a stop word, ignoring case; order and repeats stay."""
-    words = F.array(*[F.lit(w.lower()) for w in stop_words])
-    return F.filter(tokens, lambda t: ~F.array_contains(words, F.lower(t)))
+    words = [w.lower() for w in stop_words]
+    return F.filter(tokens, lambda t: ~F.lower(t).isin(words))
 
 
 def contains_token(text: Column, keyword: str, stop_words: list[str] | None = None) -> Column:

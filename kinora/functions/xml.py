@@ -41,9 +41,10 @@ _NAME = "[A-Za-z_][A-Za-z0-9_.-]*"
 # Character data that needs no decoding or normalisation and is legal XML.
 _PLAIN_TEXT = "[^<&\\]\\r\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]*"
 _WS = "[ \\t\\n]*"
+# The repeated group is possessive: it never backs up, so a document of any length needs no stack.
 PLAIN_DOCUMENT = (
     "^<(" + _NAME + ")>" + _WS + "<log>"
-    "(?:" + _WS + "<(" + _NAME + ")(?:/>|>" + _PLAIN_TEXT + "</\\2>))*"
+    "(?:" + _WS + "<(" + _NAME + ")(?:/>|>" + _PLAIN_TEXT + "</\\2>))*+"
     + _WS + "</log>" + _WS + "</\\1>\\z"
 )
 

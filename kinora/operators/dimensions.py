@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinora.functions.dates import SEASONS, date_parts, season, season_sql
+from kinora.functions.dates import SEASONS, date_parts, season
 from kinora.session import checkpoint_root
 
 
@@ -78,24 +78,6 @@ def date_dimension(logs: DataFrame, column: str = "log_date", labels: dict[str,
     )
 
 
-def dimension_view_sql(source: str, column: str, id_column: str) -> str:
-    """SQL of a view that numbers the distinct values of ``source.column``."""
-    return (
-        f"SELECT CAST(ROW_NUMBER() OVER (ORDER BY t.{column} ASC NULLS FIRST) AS BIGINT) AS {id_column}, "
-        f"t.{column} AS {column} FROM (SELECT DISTINCT {column} FROM {source}) t"
-    )
-
-
-def date_dimension_view_sql(source: str, column: str = "log_date") -> str:
-    """SQL of the date dimension view over ``source.column``."""
-    return (
-        "SELECT CAST(ROW_NUMBER() OVER (ORDER BY d.log_date ASC NULLS FIRST) AS BIGINT) AS id_dim_date, "
-        "d.log_date, CAST(DAY(d.log_date) AS BIGINT) AS day, CAST(MONTH(d.log_date) AS BIGINT) AS month, "
-        f"CAST(YEAR(d.log_date) AS BIGINT) AS year, {season_sql('MONTH(d.log_date)')} AS season "
-        f"FROM (SELECT DISTINCT {column} AS log_date FROM {source}) d"
-    )
-
-
 def new_dimension_rows(existing: DataFrame, values: DataFrame, column: str, id_column: str) -> DataFrame:
     """Rows for the values not yet in ``existing``, keyed after its largest key.
 

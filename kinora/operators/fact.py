@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinora.session import stored
+
 FACT_COLUMNS = [
     "id_dim_date",
     "id_dim_device",
@@ -50,7 +52,9 @@ def customer_totals(staged_purchases: DataFrame) -> DataFrame:
 
 def fact_by_natural_keys(logs: DataFrame, reviews: DataFrame, staged_purchases: DataFrame) -> DataFrame:
     """Fact measures per (log_date, device, location, os), before key lookup."""
-    totals = customer_totals(staged_purchases)
+    # Both sums are stored before they are joined: a join of plain shuffles is
+    # what adaptive execution can split at a hot customer or review.
+    totals = stored(customer_totals(staged_purchases), "customer-totals")
     review_rows = reviews.where(F.col("id_review").isNotNull() & F.col("cid").isNotNull()).select(
         "id_review", "cid", F.col("positive_review").cast("long").alias("positive")
     )
@@ -63,6 +67,7 @@ def fact_by_natural_keys(logs: DataFrame, reviews: DataFrame, staged_purchases:
             F.sum("lines").alias("count"),
         )
     )
+    per_review = stored(per_review, "review-totals")
     log_rows = logs.where(F.col("id_review").isNotNull()).dropna(subset=NATURAL_KEYS).select("id_review", *NATURAL_KEYS)
     return (
         log_rows.join(per_review, "id_review", "inner")

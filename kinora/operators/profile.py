@@ -17,7 +17,9 @@ def field_profile(df: DataFrame, fields: list[str]) -> DataFrame:
         F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])
     )
     per_value = df.select(pairs.alias("p")).select("p.field", "p.value").groupBy("field", "value").count()
-    return per_value.groupBy("field").agg(
+    # A field without any row still has its line in the profile.
+    none = df.sparkSession.createDataFrame([(f, None, 0) for f in fields], "field STRING, value STRING, count BIGINT")
+    return per_value.unionByName(none).groupBy("field").agg(
         F.sum("count").cast("long").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).cast("long").alias("nulls"),
         F.count("value").alias("distinct_values"),

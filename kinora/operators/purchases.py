@@ -39,9 +39,6 @@ PURCHASE_TABLE_DDL = (
 )
 STAGED_PURCHASE_DDL = "customer_id STRING, quantity BIGINT, unit_price DOUBLE"
 
-# Upload files are filed into this many load partitions of the purchase table.
-UPLOAD_BUCKETS = 32
-
 MISSING_CUSTOMER, BAD_CUSTOMER, BAD_VALUE = "missing_customer", "bad_customer", "bad_value"
 REJECT_REASONS = [MISSING_CUSTOMER, BAD_CUSTOMER, BAD_VALUE]
 
@@ -123,14 +120,3 @@ def line_amount() -> Column:
     """Quantity times exactly widened unit price; NULL when either is NULL."""
     return F.col("quantity").cast("long") * float_to_double_exact(F.col("unit_price"))
 
-
-def upload_bucket(source_file: Column, buckets: int = UPLOAD_BUCKETS) -> Column:
-    """The load partition of an upload file: a stable hash bucket of its name.
-
-    All lines of one file land in one bucket, so replacing the buckets a load
-    touches (with every file of those buckets) reloads files exactly, while
-    the table keeps a bounded number of partition folders however many
-    files arrive.
-    """
-    bucket = F.pmod(F.xxhash64(source_file), F.lit(buckets)).cast("string")
-    return F.concat(F.lit("upload-"), F.lpad(bucket, 4, "0"))

@@ -17,6 +17,7 @@ from kinora.operators.fact import customer_totals
 from kinora.operators.profile import field_profile
 from kinora.operators.purchases import PURCHASE_COLUMNS, line_amount
 from kinora.plans.inputs import purchase_table, staged_purchases
+from kinora.session import stored
 
 # DuckDB SQL of the purchase table after one load, over the raw feeds; the
 # report SQL below builds on it as a common table expression.
@@ -175,7 +176,7 @@ WHERE revenue IS NOT NULL ORDER BY revenue DESC, stock_code LIMIT 20
 
 def top_customers_by_spend(staged: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` customers by spend with their share of all non-NULL spend."""
-    spend = customer_spend(staged).where(F.col("spend").isNotNull())
+    spend = stored(customer_spend(staged).where(F.col("spend").isNotNull()), "customer-spend")
     total = spend.select(F.sum("spend")).scalar()
     ranked = spend.orderBy(F.col("spend").desc(), F.col("customer_id").asc()).limit(top)
     order = Window.orderBy(F.col("spend").desc(), F.col("customer_id").asc())
@@ -196,6 +197,48 @@ FROM spend WHERE spend IS NOT NULL ORDER BY spend DESC, customer_id LIMIT 20
 """
 
 
+def customer_cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since then: customers who bought, and their share of the cohort.
+
+    Cancellations and rows without a time don't count.
+    """
+    month = F.trunc(F.to_date("invoice_date"), "month")
+    active = (
+        purchases.where(F.col("invoice_date").isNotNull() & ~F.col("invoice_number").startswith("C"))
+        .select("customer_id", month.alias("month"))
+        .distinct()
+    )
+    months = F.collect_list("month")
+    since = F.transform(
+        months, lambda m: F.struct(F.array_min(months).alias("cohort_month"), m.alias("month"))
+    )
+    found = active.groupBy("customer_id").agg(F.explode(since).alias("found")).select("found.*")
+    counts = found.groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    ).agg(F.count("*").alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("share", F.col("customers") / size)
+
+
+def customer_cohort_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_cohort_retention(purchase_table(spark, tables_dir))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = PURCHASE_TABLE_SQL + """
+, active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+  FROM purchases WHERE invoice_date IS NOT NULL AND invoice_number NOT LIKE 'C%'
+), cohorts AS (SELECT customer_id, MIN(month) AS cohort_month FROM active GROUP BY 1)
+, counts AS (
+  SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, COUNT(*) AS customers
+  FROM active JOIN cohorts ON active.customer_id IS NOT DISTINCT FROM cohorts.customer_id GROUP BY 1, 2
+)
+SELECT cohort_month, months_since, customers,
+       customers / MAX(customers) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort_month) AS share
+FROM counts
+"""
+
+
 def customer_rfm(purchases: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per customer."""
     per_customer = (
@@ -212,7 +255,8 @@ def customer_rfm(purchases: DataFrame) -> DataFrame:
             F.sum("amount").alias("monetary"),
         )
     )
-    latest = purchases.select(F.max("invoice_date")).scalar()
+    per_customer = stored(per_customer, "customer-rfm")
+    latest = per_customer.select(F.max("last_time")).scalar()
     return per_customer.select(
         "customer_id",
         "last_time",

@@ -157,8 +157,15 @@ def customer_review_summary_report(spark: SparkSession, tables_dir: str) -> Data
 
 
 def review_sample(labelled: DataFrame, fraction: float = 0.01, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Independent Bernoulli sample of each label stratum (same seed, same sample)."""
-    return labelled.sampleBy("positive_review", {0: fraction, 1: fraction}, seed)
+    """Each row with probability ``fraction``, by a seeded hash of the row and its occurrence number.
+
+    The same rows give the same sample, however they are partitioned.
+    """
+    columns = labelled.columns
+    counted = labelled.groupBy(*columns).agg(F.count("*").alias("_n"))
+    rows = counted.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_occurrence"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *columns, "_occurrence"), F.lit(1_000_000)) < fraction * 1_000_000
+    return rows.where(drawn).select(*columns)
 
 
 def review_sample_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Order of work, all over one snapshot of the four feeds:
 
 1. create the warehouse database and the typed purchase table if absent;
-2. load purchases: accepted upload lines go into the table, one partition per
-   upload file, and refused lines into a quarantine table with their reason;
+2. load purchases: accepted lines of upload files not loaded before are added
+   to the table, and refused lines to a quarantine table with their reason;
 3. stage the three purchase columns as CSV with a header and register an
    external table over it;
 4. label reviews and stage them as Avro; parse logs, stage them as Avro and
@@ -14,20 +14,20 @@ Order of work, all over one snapshot of the four feeds:
 
 A build fails before writing anything when staged outputs or a non-empty fact
 table already exist, unless ``rebuild`` is asked; a rebuild overwrites them,
-and its purchase load replaces the partitions of the files it loads again, so
-purchases are never doubled however often the build is rerun.
+and its purchase load skips the files that are already in the table, so
+purchases are never doubled or lost however often the build is stopped or rerun.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinora.operators.dimensions import date_dimension_view_sql, dimension_view_sql
+from kinora.operators.dimensions import date_dimension, dimension
 from kinora.operators.fact import fact_table
 from kinora.operators.logs import parse_logs, quarantine_raw_logs
 from kinora.operators.purchases import (
@@ -37,9 +37,9 @@ from kinora.operators.purchases import (
     classify_purchase_lines,
     rejected_from_classified,
     stage_purchases,
-    upload_bucket,
 )
 from kinora.operators.reviews import label_reviews
+from kinora.session import stored
 from kinora.sources import catalog
 from kinora.sources.feeds import PURCHASE_ROW_COLUMNS
 from kinora.sources.files import (
@@ -51,6 +51,9 @@ from kinora.sources.files import (
 )
 
 PURCHASE_REJECT_DDL = ", ".join([f"{c} STRING" for c in PURCHASE_ROW_COLUMNS] + ["reason STRING", "load_id STRING"])
+PROGRESS_DDL = "source_file STRING, accepted BIGINT, refused BIGINT, run INT, load_id STRING"
+# Parts of the purchase table: the rows from before the first load, and each group of files.
+STORED_PART, FILES_PART = "stored", "files-"
 LOG_QUARANTINE_COLUMNS = ["id_review", "log", "received_at", "reason"]
 
 # Dimension views: (view name, column, key column).
@@ -83,51 +86,81 @@ class Warehouse:
         return [self.staged(n) for n in ("user_purchase", "movies_reviews", "logs_reviews")]
 
 
+def _loaded_parts(spark: SparkSession, table: str) -> set[str]:
+    """Values of ``load_id`` in a table's partitions: a few for each load run."""
+    return {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def _empty_uncommitted(spark: SparkSession, table: str, committed: set[str]) -> None:
+    """Empties parts of file loads that a stopped run wrote but did not record."""
+    fields = [f for f in spark.table(table).schema.fields if f.name != "load_id"]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+    for part in _loaded_parts(spark, table) - committed:
+        if part.startswith(FILES_PART):
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_id = '{part}') SELECT {nothing} WHERE false")
+
+
 def load_purchases(
     spark: SparkSession,
     wh: Warehouse,
     purchase_rows: DataFrame,
     stored_purchases: DataFrame | None,
-    replace_files: bool,
+    groups: int = 1,
+    after_group: Callable[[int], None] | None = None,
 ) -> None:
-    """Create the purchase table if absent and load the accepted upload lines.
-
-    ``stored_purchases`` seeds a newly created table with the rows earlier
-    loads hold.  Upload files are filed into hash buckets of their names
-    (:func:`upload_bucket`).  With ``replace_files`` every bucket the load
-    touches is replaced, so loading the same files again never doubles them
-    (the caller passes every file of those buckets, as a full load or
-    :func:`resume_purchase_load` does); otherwise lines are appended, so a
-    plain rerun appends them again.  Refused lines are replaced per bucket.
+    """Adds upload files to the purchase table, each file once, and their refused lines to the quarantine.
+
+    The ledger ``purchase_load_progress`` holds a row for each file whose lines
+    are all in place.  A load takes the files that the ledger lacks and leaves
+    everything that earlier loads wrote, so a new delivery is added to what is
+    there, and a load that was stopped can be started again over any input.
+    With several ``groups`` the files are committed group by group, and a
+    restart skips those that are done; ``after_group`` runs after each commit.
+
+    ``stored_purchases``, rows from before the first load, are written unless
+    the table holds them already.
     """
-    table = wh.table("user_purchase")
-    created = catalog.create_purchase_table(spark, table, f"{wh.database_path}/user_purchase")
-    rejects = wh.table("purchase_rejects")
+    table, rejects, ledger = (wh.table(n) for n in ("user_purchase", "purchase_rejects", "purchase_load_progress"))
+    catalog.create_purchase_table(spark, table, f"{wh.database_path}/user_purchase")
     catalog.create_partitioned_table(
         spark, rejects, PURCHASE_REJECT_DDL, "load_id", f"{wh.database_path}/purchase_rejects"
     )
-    # One classification feeds both tables.  Persisting it also keeps Catalyst
-    # from copying the accept/refuse test into each scan, so every line is
-    # parsed once, after the feed has been spread over the cluster.
-    classified = classify_purchase_lines(purchase_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = accepted_from_classified(classified, keep_source=True)
-    refused = rejected_from_classified(classified).select(
-        *PURCHASE_ROW_COLUMNS, "reason", upload_bucket(F.col("source_file")).alias("load_id")
-    )
-    inserts = [
-        (accepted.select(*PURCHASE_COLUMNS, upload_bucket(F.col("source_file")).alias("load_id")), table, replace_files),
-        (refused, rejects, True),
-    ]
-    if created and stored_purchases is not None:
-        seed = stored_purchases.select(*PURCHASE_COLUMNS, F.lit("stored").alias("load_id"))
-        inserts.append((seed, table, True))
-    # The inserts write disjoint partitions, so they run as concurrent jobs.
-    try:
-        with catalog.dynamic_partition_overwrite(spark), ThreadPoolExecutor(max_workers=len(inserts)) as pool:
-            for done in [pool.submit(catalog.insert_partitions, *args) for args in inserts]:
-                done.result()
-    finally:
-        classified.unpersist()
+    if not catalog.table_exists(spark, ledger):
+        spark.sql(f"CREATE TABLE {ledger} ({PROGRESS_DDL}) USING parquet LOCATION '{wh.database_path}/progress'")
+    # One row for each group of each run.
+    runs = spark.table(ledger).select("run", "load_id").distinct().collect()
+    committed, run = {r["load_id"] for r in runs}, 1 + max((r["run"] for r in runs), default=0)
+    for name in (table, rejects):
+        _empty_uncommitted(spark, name, committed)
+
+    done = spark.table(ledger).select(F.col("source_file").alias("_done"))
+    pending = purchase_rows.join(done, F.col("source_file").eqNullSafe(F.col("_done")), "left_anti")
+    # Each line is classified once, into shared storage that all inserts read.
+    group = F.pmod(F.xxhash64("source_file"), F.lit(groups)).cast("int")
+    lines = stored(classify_purchase_lines(pending).withColumn("_group", group), "purchase-lines")
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        seed = None
+        if stored_purchases is not None and STORED_PART not in _loaded_parts(spark, table):
+            rows = stored_purchases.select(*PURCHASE_COLUMNS, F.lit(STORED_PART).alias("load_id"))
+            seed = pool.submit(catalog.insert_partitions, rows, table, True)
+        for number in range(groups):
+            part, load_id = lines.where(F.col("_group") == number), f"{FILES_PART}{run}-{number}"
+            named = F.lit(load_id).alias("load_id")
+            inserts = [
+                pool.submit(catalog.insert_partitions, rows.select("*", named), name, False)
+                for rows, name in ((accepted_from_classified(part), table), (rejected_from_classified(part), rejects))
+            ]
+            for insert in inserts:
+                insert.result()
+            counts = part.groupBy("source_file").agg(
+                F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"), F.count("reason").alias("refused")
+            )
+            counts.select("*", F.lit(run).alias("run"), named).coalesce(1).write.insertInto(ledger)
+            if after_group is not None:
+                after_group(number)
+        if seed is not None:
+            seed.result()
 
 
 def stage_purchase_file(spark: SparkSession, wh: Warehouse, mode: str) -> None:
@@ -163,11 +196,29 @@ def stage_logs(spark: SparkSession, wh: Warehouse, review_logs: DataFrame, mode:
 
 
 def create_dimension_views(spark: SparkSession, wh: Warehouse) -> None:
-    """The four dimension views over the staged logs."""
-    source = wh.table("logs_reviews")
+    """The four dimensions of the staged logs, as views over stored keys.
+
+    The logs are read once for the distinct values of all dimensions.
+    """
+    logs = spark.table(wh.table("logs_reviews"))
+    columns = ["log_date", *(column for _, column, _ in DIMENSIONS)]
+    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in columns])
+    values = stored(logs.select(F.explode(pairs).alias("pair")).select("pair.*").distinct(), "log-values")
+
+    def of(column: str) -> DataFrame:
+        return values.where(F.col("field") == column).select(F.col("value").alias(column))
+
+    keys = None
+    for view, column, key in DIMENSIONS:
+        keyed = dimension(of(column), column, key).select(F.lit(view).alias("view"), F.col(key).alias("key"), F.col(column).alias("value"))
+        keys = keyed if keys is None else keys.unionByName(keyed)
+    catalog.write_table(keys, wh.table("dimension_keys"), overwrite=True)
+    dates = date_dimension(of("log_date").select(F.col("log_date").cast("date")))
+    catalog.write_table(dates, wh.table("date_keys"), overwrite=True)
     for view, column, key in DIMENSIONS:
-        catalog.create_view(spark, wh.table(view), dimension_view_sql(source, column, key))
-    catalog.create_view(spark, wh.table("dim_date"), date_dimension_view_sql(source))
+        query = f"SELECT key AS {key}, value AS {column} FROM {wh.table('dimension_keys')} WHERE view = '{view}'"
+        catalog.create_view(spark, wh.table(view), query)
+    catalog.create_view(spark, wh.table("dim_date"), f"SELECT * FROM {wh.table('date_keys')}")
 
 
 def compute_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -217,7 +268,7 @@ def build_warehouse(
     # stays in one branch; the CSV export and the fact both only read it.
     with ThreadPoolExecutor(max_workers=3) as pool:
         branches = [
-            pool.submit(load_purchases, spark, wh, purchase_rows, stored_purchases, True),
+            pool.submit(load_purchases, spark, wh, purchase_rows, stored_purchases),
             pool.submit(stage_reviews, spark, wh, review_rows, mode),
             pool.submit(stage_logs, spark, wh, review_logs, mode),
         ]

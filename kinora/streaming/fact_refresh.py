@@ -26,19 +26,24 @@ LABELLED_SCHEMA = "cid STRING, id_review STRING, positive_review INT"
 def refresh_fact(
     spark: SparkSession, parsed_logs_path: str, labelled_path: str, purchase_table: str, output_path: str, version: int
 ) -> DataFrame:
-    """Recompute dimensions and fact from the staged streams; write version ``version``."""
+    """Recompute dimensions and fact from the staged streams; write version ``version``.
+
+    The dimensions go to ``<output_path>-<dimension>`` before the fact, so a
+    version of the fact always has its keys.
+    """
     logs = read_batches(spark, parsed_logs_path, PARSED_LOG_SCHEMA)
     reviews = read_batches(spark, labelled_path, LABELLED_SCHEMA)
     staged = stage_purchases(catalog.read_purchase_table(spark, purchase_table))
-    fact = fact_table(
-        logs,
-        reviews,
-        staged,
-        date_dimension(logs),
-        dimension(logs, "device", "id_dim_device"),
-        dimension(logs, "location", "id_dim_location"),
-        dimension(logs, "os", "id_dim_os"),
-    )
+    dimensions = {
+        "dim_date": date_dimension(logs),
+        "dim_devices": dimension(logs, "device", "id_dim_device"),
+        "dim_location": dimension(logs, "location", "id_dim_location"),
+        "dim_os": dimension(logs, "os", "id_dim_os"),
+    }
+    for name, rows in dimensions.items():
+        rows.write.mode("overwrite").parquet(f"{output_path}-{name}/v={version}")
+        dimensions[name] = spark.read.parquet(f"{output_path}-{name}/v={version}")
+    fact = fact_table(logs, reviews, staged, *dimensions.values())
     path = f"{output_path}/v={version}"
     fact.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -8,6 +8,7 @@ Restarting with the same checkpoint resumes after the last committed batch.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -120,15 +121,17 @@ def start_purchase_load(
 ) -> StreamingQuery:
     """Append accepted upload lines to the purchase table as they arrive.
 
-    Each batch becomes the table partition ``load_id=stream-<batch>``, written
-    with dynamic partition overwrite, and its refused lines a quarantine
-    folder of the same batch; a replay replaces both.
+    Each batch becomes a table partition named for the query's checkpoint and
+    the batch, written with dynamic partition overwrite, and its refused lines
+    a quarantine folder of the same batch; a replay replaces both, and queries
+    with other checkpoints never touch them.
     """
+    query = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = accepted_purchases(lines).select(*PURCHASE_COLUMNS, F.lit(f"stream-{batch_id}").alias("load_id"))
+            rows = accepted_purchases(lines).select(*PURCHASE_COLUMNS, F.lit(f"stream-{query}-{batch_id}").alias("load_id"))
             catalog.insert_partitions(rows, purchase_table, replace=True)
             write_batch(rejected_purchases(lines), quarantine_path, batch_id)
         finally:
@@ -148,23 +151,17 @@ def start_log_dedup(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    delay: str = "7 days",
 ) -> StreamingQuery:
     """Drop repeated deliveries (equal id, payload and arrival time) of arriving logs.
 
-    The seen-row state holds a SHA-256 digest of the payload rather than the
-    payload itself, and the watermark on the arrival time (the feed arrives
-    in that order) lets Spark evict keys older than ``delay``.  The key keeps
-    ``received_at`` itself: the zoned copy the watermark needs can map two
-    local times onto one instant around a daylight-saving change.
+    The state holds each distinct row's id, arrival time and the SHA-256 digest
+    of its payload, and never forgets one, so a copy is dropped and a new row
+    kept however late it comes.  For long feeds, let the session keep state in
+    RocksDB, on disk rather than in memory.
     """
     stream = read_landing(spark, landing, LOG_FEED_SCHEMA, files_per_batch)
-    keyed = (
-        stream.withColumn("_digest", F.sha2(F.col("log"), 256))
-        .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", delay)
-    )
-    unique = keyed.dropDuplicates(["id_review", "_digest", "received_at", "_arrival"]).drop("_digest", "_arrival")
+    keyed = stream.withColumn("_digest", F.sha2(F.col("log"), 256))
+    unique = keyed.dropDuplicates(["id_review", "_digest", "received_at"]).drop("_digest")
     writer = (
         unique.writeStream.format("parquet")
         .option("path", output_path)

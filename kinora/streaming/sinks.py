@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinora.sources.files import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -17,12 +19,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows written by :func:`write_batch` under ``path``, without the batch column."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    """All rows written by :func:`write_batch` under ``path``, without the batch column.
+
+    Before the first batch there is no such folder, and no rows; any other failure to read is an error.
+    """
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return df.drop(BATCH_COLUMN)
+    return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
 def run_available(query) -> None:

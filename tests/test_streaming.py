@@ -4,6 +4,8 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+from kinora.session import unique_name
+from kinora.sources import catalog
 from kinora.streaming import jobs
 from kinora.streaming.sinks import read_batches, run_available
 from kinora.streaming.fact_refresh import PARSED_LOG_SCHEMA
@@ -65,3 +67,25 @@ def test_dedup_and_daily_counts(spark):
     # The midnight arrival moves the feed past the date's limit, so the date is emitted as final once.
     final = [(str(r.log_date), r.logs) for r in spark.read.parquet(f"{run}/final").collect()]
     assert final == [("2021-03-01", 3)]
+
+
+def test_dedup_keeps_new_rows_however_late(spark):
+    run = tempfile.mkdtemp(prefix="kinora-stream-")
+    rows = [("1", "new", dt.datetime(2021, 6, 1)), ("2", "late", dt.datetime(2021, 1, 1)), ("1", "new", dt.datetime(2021, 6, 1))]
+    for i, row in enumerate(rows):
+        land(spark, f"{run}/landing", str(i), [row])
+        run_available(jobs.start_log_dedup(spark, f"{run}/landing", f"{run}/unique", f"{run}/checkpoint", 1))
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{run}/unique").collect()) == sorted(set(rows))
+
+
+def test_queries_with_other_checkpoints_add_to_one_table(spark):
+    run, database = tempfile.mkdtemp(prefix="kinora-stream-"), unique_name("streams")
+    catalog.create_database(spark, database, f"{run}/db")
+    catalog.create_purchase_table(spark, f"{database}.purchases")
+    line = ("1", "A", None, "1", "2021-01-01 00:00:00", "1.0", "5.0", "UK", "f")
+    for name in ("a", "b"):
+        spark.createDataFrame([line], jobs.PURCHASE_FEED_SCHEMA).write.parquet(f"{run}/{name}/piece")
+        run_available(
+            jobs.start_purchase_load(spark, f"{run}/{name}", f"{database}.purchases", f"{run}/q-{name}", f"{run}/ck-{name}")
+        )
+    assert spark.table(f"{database}.purchases").count() == 2

@@ -1,14 +1,18 @@
 """The warehouse build on a hand-computed example, reruns, and the fact plan."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from kinora.operators.fact import fact_table
+from kinora.operators.fact import fact_by_natural_keys, fact_table
 from kinora.operators.dimensions import date_dimension, dimension
-from kinora.operators.purchases import PURCHASE_TABLE_DDL
+from kinora.operators.purchases import PURCHASE_TABLE_DDL, accepted_purchases, rejected_purchases
 from kinora.plans.inputs import labelled_reviews, staged_purchases, well_formed_logs
-from kinora.plans.warehouse import build_warehouse
+from kinora.plans.warehouse import Warehouse, build_warehouse, load_purchases
 from kinora.session import new_run_dir, unique_name
+from kinora.sources import catalog, feeds
+from kinora.sources.feeds import PURCHASE_ROW_COLUMNS
 from tests.conftest import assert_rows_match, tables
 
 PURCHASE_LINES = [
@@ -126,12 +130,8 @@ def test_eager_fact_equals_literal_join(spark, data_dir, scale):
 
 
 def test_build_keeps_stored_rows_and_reruns_do_not_double(spark, data_dir):
-    from kinora.sources import feeds
-
     folder = tables(data_dir, "odd")
     raw, stored = feeds.read_purchase_rows(spark, folder), feeds.read_stored_purchases(spark, folder)
-    from kinora.operators.purchases import accepted_purchases
-
     expected = stored.count() + accepted_purchases(raw).count()
     root, db = new_run_dir(spark, "odd-build"), unique_name("odd")
     args = (raw, stored, feeds.read_review_rows(spark, folder), feeds.read_review_logs(spark, folder), root)
@@ -142,28 +142,114 @@ def test_build_keeps_stored_rows_and_reruns_do_not_double(spark, data_dir):
     assert spark.table(f"{db}.user_purchase").count() == expected
 
 
-def test_restarted_load_holds_every_line_once(spark, data_dir):
-    from collections import Counter
+class Stop(Exception):
+    """Ends a load or build where a test wants it."""
 
-    from kinora.operators.purchases import accepted_purchases, rejected_purchases
-    from kinora.plans.purchase_jobs import resume_purchase_load
-    from kinora.plans.warehouse import Warehouse
-    from kinora.sources import catalog, feeds
-    from kinora.sources.feeds import PURCHASE_ROW_COLUMNS
 
-    folder = tables(data_dir, "odd")
-    raw, stored = feeds.read_purchase_rows(spark, folder), feeds.read_stored_purchases(spark, folder)
-    wh = Warehouse(new_run_dir(spark, "restart"), unique_name("restart"))
+def bag(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def new_warehouse(spark, label):
+    wh = Warehouse(new_run_dir(spark, label), unique_name(label))
     catalog.create_database(spark, wh.database, wh.database_path)
-    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
-    # The first run stops after half of the upload files; the second resumes; the third finds nothing to do.
-    resume_purchase_load(spark, wh, raw.where(F.col("source_file").isin(files[: len(files) // 2])), stored)
-    resume_purchase_load(spark, wh, raw, stored)
-    resume_purchase_load(spark, wh, raw, stored)
-
-    table = Counter(tuple(r) for r in spark.table(wh.table("user_purchase")).drop("load_id").collect())
-    once = Counter(tuple(r) for r in stored.collect()) + Counter(tuple(r) for r in accepted_purchases(raw).collect())
-    assert table == once
-    rejects = spark.table(wh.table("purchase_rejects")).select(*PURCHASE_ROW_COLUMNS, "reason")
-    assert Counter(tuple(r) for r in rejects.collect()) == Counter(tuple(r) for r in rejected_purchases(raw).collect())
-    assert spark.table(wh.table("purchase_load_progress")).count() == len(files)
+    return wh
+
+
+def assert_loaded_once(spark, wh, raw, stored):
+    held = bag(spark.table(wh.table("user_purchase")).drop("load_id"))
+    assert held == bag(stored) + bag(accepted_purchases(raw))
+    refused = spark.table(wh.table("purchase_rejects")).select(*PURCHASE_ROW_COLUMNS, "reason")
+    assert bag(refused) == bag(rejected_purchases(raw))
+
+
+@pytest.fixture()
+def uploads(spark, data_dir):
+    folder = tables(data_dir, "odd")
+    return feeds.read_purchase_rows(spark, folder), feeds.read_stored_purchases(spark, folder)
+
+
+def test_each_delivery_is_added_to_earlier_ones(spark, uploads):
+    raw, stored = uploads
+    wh = new_warehouse(spark, "months")
+    early = F.col("source_file") < "upload_202107"
+    load_purchases(spark, wh, raw.where(early), stored)
+    assert_loaded_once(spark, wh, raw.where(early), stored)
+    load_purchases(spark, wh, raw.where(~early), stored)
+    assert_loaded_once(spark, wh, raw, stored)
+
+
+def test_a_stopped_load_goes_on_where_it_stopped(spark, uploads, monkeypatch):
+    raw, stored = uploads
+    wh = new_warehouse(spark, "restart")
+    insert, calls = catalog.insert_partitions, []
+
+    def failing(rows, table, replace):
+        calls.append(table)
+        if len(calls) == 5:
+            raise Stop
+        insert(rows, table, replace)
+
+    monkeypatch.setattr(catalog, "insert_partitions", failing)
+    with pytest.raises(Stop):
+        load_purchases(spark, wh, raw, stored, groups=3)
+    monkeypatch.setattr(catalog, "insert_partitions", insert)
+    ledger = spark.table(wh.table("purchase_load_progress"))
+    first = bag(ledger)
+    assert first
+    # The second run gets other files first; what the stopped one left half done doesn't count.
+    finished = {r[0] for r in first}
+    some = raw.where(F.col("source_file").isin(sorted(finished)[:1]) | (F.col("source_file") > "upload_202106"))
+    load_purchases(spark, wh, some, stored)
+    load_purchases(spark, wh, raw, stored)
+    assert_loaded_once(spark, wh, raw, stored)
+    now = spark.table(wh.table("purchase_load_progress"))
+    assert first <= bag(now) and now.count() == raw.select("source_file").distinct().count()
+
+
+@pytest.mark.parametrize("step", ["create_purchase_table", "insert_partitions", "create_view", "write_table"])
+def test_a_rebuild_after_a_stop_equals_one_build(spark, monkeypatch, step):
+    wh = Warehouse(new_run_dir(spark, "stopped"), unique_name("stopped"))
+    purchases, stored, reviews, logs = golden_inputs(spark)
+    stored = spark.createDataFrame([("1", "A", None, 1, None, 2.0, "77", "UK")], PURCHASE_TABLE_DDL)
+    real = getattr(catalog, step)
+
+    def stopping(*args, **kwargs):
+        real(*args, **kwargs)
+        raise Stop
+
+    monkeypatch.setattr(catalog, step, stopping)
+    with pytest.raises(Stop):
+        build_warehouse(spark, purchases, stored, reviews, logs, wh.root, database=wh.database)
+    monkeypatch.setattr(catalog, step, real)
+    fact = build_warehouse(spark, purchases, stored, reviews, logs, wh.root, database=wh.database, rebuild=True)
+    assert_rows_match([r.asDict() for r in fact.collect()], EXPECTED_FACT, ["id_dim_date"], ["amount_spent"])
+    assert_loaded_once(spark, wh, purchases, stored)
+
+
+def test_a_hot_review_is_split_over_tasks(spark):
+    logs = spark.range(60_000).select(
+        F.when(F.col("id") % 5 < 4, "1").otherwise(F.col("id").cast("string")).alias("id_review"),
+        F.lit("2021-01-01").cast("date").alias("log_date"),
+        *[F.concat(F.lit(c), F.col("id")).alias(c) for c in ("device", "location", "os")],
+    )
+    reviews = spark.range(60_000).select(
+        F.col("id").cast("string").alias("id_review"), F.lit("7").alias("cid"), F.lit(1).alias("positive_review")
+    )
+    staged = spark.createDataFrame([("7", 2, 1.5)], "customer_id string, quantity long, unit_price double")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        fact = fact_by_natural_keys(logs.repartition(8), reviews, staged)
+        assert fact.agg(F.sum("review_count")).first()[0] == 60_000
+        fact.collect()
+        assert "skew=true" in fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
