@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import kinora
-from kinora.session import new_run_dir
+from kinora.session import stored
+
+__all__ = ["LOWER_CASE", "PLAIN_WORDS", "map_batches", "read_table", "stored", "text_key", "utf8"]
 
 #: Bytes of UTF-8 text with A-Z in lower case and every other ASCII character that is no letter or digit as a blank.
 PLAIN_WORDS = bytes(
@@ -37,17 +39,6 @@ def map_batches(
     return df.mapInArrow(step, schema)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
-
-    This ends its lineage, so a lost executor costs no more than its own
-    tasks, and gives later joins a table of known size.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
