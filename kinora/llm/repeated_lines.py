@@ -7,6 +7,9 @@ document ids stays; the lines that later ones cover are merged into runs and
 removed.  A repeated line of over 48 words is thus found by itself, a shorter
 one only together with its neighbours, which keeps common phrases in place.
 Every line that is removed has an equal one that stays earlier in the corpus.
+
+Both joins are merge joins by hint: what repeats grows with the corpus, so the
+plan is the same at every size.
 """
 
 from __future__ import annotations
@@ -66,7 +69,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
         .select("window", "earliest")
     )
     later = (
-        windows.join(stored(repeated, "repeated-windows"), "window")
+        windows.join(stored(repeated, "repeated-windows").hint("merge"), "window")
         .where(F.struct("row", "first_line") > F.col("earliest"))
         .select("row", "first_line", "last_line")
         .distinct()
@@ -101,7 +104,7 @@ def without_repeated_lines(documents: DataFrame, removed: str = "n_removed_lines
         F.col("n_removed").alias("_n_removed"),
     )
     match = documents["doc_id"].eqNullSafe(runs["_row_id"]) & (text_key(documents["text"]) == runs["_row_key"])
-    joined = documents.join(runs, match, "left").withColumn(
+    joined = documents.join(runs.hint("merge"), match, "left").withColumn(
         "_lines", F.when(F.col("_n_removed").isNotNull(), _lines("text"))
     )
     before = F.flatten(F.transform("_kept", lambda run: F.slice("_lines", run["begin"] + 1, run["length"])))

@@ -212,7 +212,7 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     )
     keyed = documents.withColumn("_text_key", text_key("text"))
     match = keyed["doc_id"].eqNullSafe(first["_first_id"]) & (keyed["_text_key"] == first["_first_key"])
-    return keyed.join(first, match, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    return keyed.join(first.hint("merge"), match, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
