@@ -27,7 +27,7 @@ HIT_SHARE = 20
 #: Bits of the filter over the benchmark's fingerprints; it takes 2 MB at any size of the benchmark.
 FILTER_BITS = 24
 #: Words whose hashes a Python worker keeps.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 
 class WordHashes(dict):
@@ -40,7 +40,8 @@ class WordHashes(dict):
         return found
 
 
-_HASHES = WordHashes()
+#: One for all operators, so that a worker that runs several of them keeps each word once.
+WORD_HASHES = WordHashes()
 
 
 def _running(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -58,7 +59,7 @@ def winnow(words: list[bytes], gram: int, width: int) -> tuple[np.ndarray, np.nd
     n = len(words) - gram + 1
     if n < width:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = np.frombuffer(b"".join(map(_HASHES.__getitem__, words)), "<u8")
+    hashes = np.frombuffer(b"".join(map(WORD_HASHES.__getitem__, words)), "<u8")
     mixed = np.full(n, gram, np.uint64)
     for k in range(gram):
         mixed = (mixed ^ hashes[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinora.llm.benchmark_overlap import WordHashes
+from kinora.llm.benchmark_overlap import WORD_HASHES
 from kinora.llm.rows import map_batches, read_table, text_key, utf8
 
 MIN_WORDS = 50
@@ -37,8 +37,6 @@ HAND_SET = np.array([-2.0, 8.0, 4.0, 4.0, 3.0, 3.0, 3.0, 0.5, 1.0])
 HAND_SET_STAY = 1.0
 PRIOR_STRENGTH = 1.0
 
-_HASHES = WordHashes()
-
 
 def describe(text: bytes) -> tuple[tuple[int, ...], np.ndarray, np.ndarray]:
     """Counts of a text, and its lines' words and features.
@@ -54,7 +52,7 @@ def describe(text: bytes) -> tuple[tuple[int, ...], np.ndarray, np.ndarray]:
     n = len(words)
     repeated = np.zeros(n + 1, np.int64)
     if n > 3:
-        hashes = np.frombuffer(b"".join(map(_HASHES.__getitem__, words)), "<u8")
+        hashes = np.frombuffer(b"".join(map(WORD_HASHES.__getitem__, words)), "<u8")
         mixed = (hashes[:-2] * np.uint64(3) ^ hashes[1:-1]) * np.uint64(0x9E3779B97F4A7C15) ^ hashes[2:]
         order = np.argsort(mixed, kind="stable")
         equal = mixed[order][1:] == mixed[order][:-1]

@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from kinora.llm.rows import LOWER_CASE
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-#: Entries a Python worker keeps, about 120 MB.
-CACHED_WORDS = 500_000
+#: Entries a Python worker keeps, about 100 MB.
+CACHED_WORDS = 400_000
 
 _LETTERS = re.compile(rb"[a-z]+\Z")
 _THEN_MARK = re.compile(rb"(.*[a-z0-9])([,.])\Z", re.DOTALL)
