@@ -14,6 +14,7 @@ CASES = [
     (pr.top_customers_by_spend_report, pr.TOP_CUSTOMERS_BY_SPEND_SQL, ["rank"], ["spend", "share"]),
     (pr.customer_rfm_report, pr.CUSTOMER_RFM_SQL, ["customer_id"], ["monetary"]),
     (pr.monthly_active_customers_report, pr.MONTHLY_ACTIVE_CUSTOMERS_SQL, ["year", "month"], []),
+    (pr.customer_cohort_retention_report, pr.CUSTOMER_COHORT_RETENTION_SQL, ["cohort_month", "months_since"], ["share"]),
     (pr.product_price_ranges_report, pr.PRODUCT_PRICE_RANGES_SQL, ["stock_code"], ["min_price", "max_price"]),
     (pr.country_dimension_table, pr.COUNTRY_DIMENSION_SQL, ["id_dim_country"], []),
     (pr.product_dimension_table, pr.PRODUCT_DIMENSION_SQL, ["id_dim_product"], []),
