@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from kinora.operators.fact import fact_table
+from kinora.operators.fact import customer_totals, fact_table
 from kinora.operators.dimensions import date_dimension, dimension
 from kinora.operators.logs import read_logs
 from kinora.plans import purchase_reports
@@ -64,8 +64,8 @@ def test_reports_read_only_the_columns_they_need(spark, data_dir):
     assert schemas, plan
     for schema in schemas:
         assert "detail" not in schema and "stock_code" not in schema, schema
-    from kinora.plans.fact_reports import natural_fact
 
-    fact_plan = plan_of(natural_fact(spark, tables(data_dir, "sf0.01")))
-    assert "PushedFilters: [IsNotNull(customer_id)]" in fact_plan
-    assert "ReadSchema: struct<quantity:int,unit_price:float,customer_id:string>" in fact_plan
+    # The fact stores these totals first, so this is the plan that scans the purchases.
+    totals_plan = plan_of(customer_totals(staged_purchases(spark, tables(data_dir, "sf0.01"))))
+    assert "PushedFilters: [IsNotNull(customer_id)]" in totals_plan
+    assert "ReadSchema: struct<quantity:int,unit_price:float,customer_id:string>" in totals_plan
