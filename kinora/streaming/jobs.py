@@ -39,7 +39,7 @@ def read_landing(spark: SparkSession, landing: str, schema: str, files_per_batch
     return reader.parquet(f"{landing.rstrip('/')}/*")
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
@@ -72,7 +72,7 @@ def start_log_parse(
 
     stream = read_landing(spark, landing, LOG_FEED_SCHEMA, files_per_batch)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def start_review_classify(
@@ -99,14 +99,14 @@ def start_review_classify(
             .option("checkpointLocation", checkpoint)
             .outputMode("append")
         )
-        return _trigger(writer, available_now).start()
+        return trigger(writer, available_now).start()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, output_path, batch_id)
         after_batch(batch_id)
 
     writer = labelled.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def start_purchase_load(
@@ -141,7 +141,7 @@ def start_purchase_load(
 
     stream = read_landing(spark, landing, PURCHASE_FEED_SCHEMA, files_per_batch)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def start_log_dedup(
@@ -168,7 +168,7 @@ def start_log_dedup(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def start_daily_log_counts(
@@ -236,7 +236,7 @@ def start_daily_log_counts(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def parsed_logs_with_arrival(raw: DataFrame) -> DataFrame:
