@@ -49,3 +49,8 @@ def date_parts(date: Column) -> list[Column]:
 def epoch_days_to_date(days: Column) -> Column:
     """Days since 1970-01-01 to a DATE (for dates stored as integers)."""
     return F.date_from_unix_date(days.cast("int"))
+
+
+def date_to_epoch_days(date: Column) -> Column:
+    """A DATE as whole days since 1970-01-01; NULL stays NULL."""
+    return F.unix_date(date)

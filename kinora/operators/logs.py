@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinora.functions.dates import parse_log_date
 from kinora.functions.xml import LOG_FIELDS, OK, PLAIN_DOCUMENT, with_log_fields
+from kinora.session import stored
 
 PARSED_LOG_COLUMNS = ["id_review", "log_date", "device", "os", "location", "ip", "phone_number"]
 
@@ -39,6 +40,15 @@ def quarantined_logs(read: DataFrame) -> DataFrame:
     )
 
 
+def store_read_logs(raw_logs: DataFrame) -> DataFrame:
+    """:func:`read_logs` in shared storage, for jobs that write typed rows and quarantine from one pass.
+
+    Payloads are kept only where the quarantine needs them.
+    """
+    read = read_logs(raw_logs)
+    return stored(read.withColumn("log", F.when(F.col("status") != F.lit(OK), F.col("log"))), "read-logs")
+
+
 def parse_logs(raw_logs: DataFrame, log: str = "log", date_format: str = "MM-dd-yyyy") -> DataFrame:
     """Typed rows of the well-formed logs (the quarantine is :func:`quarantined_logs`)."""
     return parsed_logs(read_logs(raw_logs, log, date_format))

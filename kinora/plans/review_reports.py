@@ -15,7 +15,7 @@ from kinora.functions.text import default_stop_words
 from kinora.operators.reviews import label_reviews, positive_review, review_clean_tokens, review_tokens
 from kinora.plans.inputs import labelled_reviews, staged_purchases, well_formed_logs
 from kinora.plans.purchase_reports import PURCHASE_TABLE_SQL, customer_spend
-from kinora.session import new_run_dir
+from kinora.session import new_run_dir, stored
 from kinora.sources import feeds
 from kinora.sources.files import read_avro, write_avro
 
@@ -86,17 +86,20 @@ def review_duplicates(reviews: DataFrame) -> DataFrame:
 
     NULL counts as one value among texts and customers.
     """
-    words = default_stop_words()
-    with_label = reviews.select("id_review", "cid", "review_str", positive_review(stop_words=words).alias("label"))
-    return (
-        with_label.groupBy("id_review")
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            _distinct_with_null("review_str").cast("long").alias("texts"),
-            _distinct_with_null("cid").cast("long").alias("cids"),
-            F.countDistinct("label").alias("labels"),
-        )
-        .where(F.col("row_count") > 1)
+    ids = reviews.groupBy(F.col("id_review").alias("_id")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    repeated = reviews.join(stored(ids, "repeated-reviews"), F.col("id_review").eqNullSafe(F.col("_id")), "left_semi")
+    # Texts of any length are compared by their digests, and only those of repeated ids.
+    rows = repeated.select(
+        "id_review",
+        "cid",
+        F.sha2("review_str", 256).alias("text"),
+        positive_review(stop_words=default_stop_words()).alias("label"),
+    )
+    return rows.groupBy("id_review").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        _distinct_with_null("text").cast("long").alias("texts"),
+        _distinct_with_null("cid").cast("long").alias("cids"),
+        F.countDistinct("label").alias("labels"),
     )
 
 

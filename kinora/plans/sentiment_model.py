@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kinora.functions.text import SEPARATOR_CLASS, default_stop_words
 from kinora.operators.reviews import positive_review
+from kinora.session import stored
 from kinora.sources import feeds
 
 HELD_OUT_PERCENT = 20
@@ -56,7 +57,7 @@ def split_reviews(reviews: DataFrame, held_out_percent: int = HELD_OUT_PERCENT)
 
 def train_and_score(reviews: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training split; score every row with the predicted label and probability."""
-    data = split_reviews(reviews).cache()
+    data = stored(split_reviews(reviews), "split-reviews")
     model = sentiment_pipeline().fit(data.where(F.col("split") == "train"))
     scored = model.transform(data).select(
         "cid",
@@ -69,6 +70,35 @@ def train_and_score(reviews: DataFrame) -> tuple[PipelineModel, DataFrame]:
     return model, scored
 
 
+def classifier_metrics(scored: DataFrame) -> DataFrame:
+    """Confusion counts, accuracy, precision and recall of the predictions in each split.
+
+    A share whose divisor is 0 is NULL.
+    """
+    counts = {
+        "true_positives": (1, 1), "false_positives": (1, 0), "true_negatives": (0, 0), "false_negatives": (0, 1),
+    }
+    found = scored.groupBy("split").agg(
+        *[
+            F.count_if((F.col("predicted") == guess) & (F.col("positive_review") == truth)).alias(name)
+            for name, (guess, truth) in counts.items()
+        ]
+    )
+    right = F.col("true_positives") + F.col("true_negatives")
+    return found.select(
+        "*",
+        F.try_divide(right, right + F.col("false_positives") + F.col("false_negatives")).alias("accuracy"),
+        F.try_divide("true_positives", F.col("true_positives") + F.col("false_positives")).alias("precision"),
+        F.try_divide("true_positives", F.col("true_positives") + F.col("false_negatives")).alias("recall"),
+    )
+
+
+def review_sentiment_model_metrics_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the model agrees with the rule, on the reviews it learned from and on held-out ones."""
+    _, scored = train_and_score(feeds.read_review_rows(spark, tables_dir))
+    return classifier_metrics(scored)
+
+
 def review_sentiment_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every review row by a model trained on the rule's labels."""
     _, scored = train_and_score(feeds.read_review_rows(spark, tables_dir))

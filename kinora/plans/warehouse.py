@@ -27,9 +27,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinora.functions.dates import date_to_epoch_days, epoch_days_to_date
 from kinora.operators.dimensions import date_dimension, dimension
 from kinora.operators.fact import fact_table
-from kinora.operators.logs import parse_logs, quarantine_raw_logs
+from kinora.operators.logs import parsed_logs, quarantined_logs, store_read_logs
 from kinora.operators.purchases import (
     PURCHASE_COLUMNS,
     STAGED_PURCHASE_DDL,
@@ -178,16 +179,20 @@ def stage_reviews(spark: SparkSession, wh: Warehouse, review_rows: DataFrame, mo
     register_avro_table(spark, wh.table("movies_reviews"), path)
 
 
-def stage_logs(spark: SparkSession, wh: Warehouse, review_logs: DataFrame, mode: str) -> None:
-    """Write typed logs as Avro and unreadable payloads to the quarantine table.
+def stage_logs(
+    spark: SparkSession, wh: Warehouse, review_logs: DataFrame, mode: str, dates_as_days: bool = False
+) -> None:
+    """Write typed logs as Avro and unreadable payloads to the quarantine table, from one pass over the logs.
 
-    The quarantine pass parses only NULL and irregular payloads, so no parsed
-    copy of the raw logs (payloads included) needs to be cached between the two writes.
+    ``dates_as_days`` stores ``log_date`` as a number of days since 1970-01-01.
     """
-    path = wh.staged("logs_reviews")
-    write_avro(parse_logs(review_logs), path, mode=mode)
+    path, read = wh.staged("logs_reviews"), store_read_logs(review_logs)
+    typed = parsed_logs(read)
+    if dates_as_days:
+        typed = typed.withColumn("log_date", date_to_epoch_days(F.col("log_date")))
+    write_avro(typed, path, mode=mode)
     register_avro_table(spark, wh.table("logs_reviews"), path)
-    quarantine = quarantine_raw_logs(review_logs)
+    quarantine = quarantined_logs(read)
     if "received_at" not in quarantine.columns:
         quarantine = quarantine.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
     catalog.write_table(
@@ -195,12 +200,20 @@ def stage_logs(spark: SparkSession, wh: Warehouse, review_logs: DataFrame, mode:
     )
 
 
+def staged_logs(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The staged logs, with ``log_date`` as a date however it is stored."""
+    logs = spark.table(wh.table("logs_reviews"))
+    if dict(logs.dtypes)["log_date"] == "date":
+        return logs
+    return logs.withColumn("log_date", epoch_days_to_date(F.col("log_date")))
+
+
 def create_dimension_views(spark: SparkSession, wh: Warehouse) -> None:
     """The four dimensions of the staged logs, as views over stored keys.
 
     The logs are read once for the distinct values of all dimensions.
     """
-    logs = spark.table(wh.table("logs_reviews"))
+    logs = staged_logs(spark, wh)
     columns = ["log_date", *(column for _, column, _ in DIMENSIONS)]
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in columns])
     values = stored(logs.select(F.explode(pairs).alias("pair")).select("pair.*").distinct(), "log-values")
@@ -230,7 +243,7 @@ def compute_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """
     purchases = catalog.read_purchase_table(spark, wh.table("user_purchase"))
     return fact_table(
-        spark.table(wh.table("logs_reviews")),
+        staged_logs(spark, wh),
         spark.table(wh.table("movies_reviews")),
         stage_purchases(purchases),
         spark.table(wh.table("dim_date")),
@@ -249,8 +262,12 @@ def build_warehouse(
     root: str,
     database: str = "warehouse",
     rebuild: bool = False,
+    dates_as_days: bool = False,
 ) -> DataFrame:
-    """Build (or with ``rebuild``, rebuild) the star schema; returns the fact table."""
+    """Build (or with ``rebuild``, rebuild) the star schema; returns the fact table.
+
+    ``dates_as_days`` is for staged logs whose other readers expect dates as day numbers.
+    """
     wh = Warehouse(root.rstrip("/"), database)
     fact_name = wh.table("facts_movie_analytics")
     if not rebuild:
@@ -270,7 +287,7 @@ def build_warehouse(
         branches = [
             pool.submit(load_purchases, spark, wh, purchase_rows, stored_purchases),
             pool.submit(stage_reviews, spark, wh, review_rows, mode),
-            pool.submit(stage_logs, spark, wh, review_logs, mode),
+            pool.submit(stage_logs, spark, wh, review_logs, mode, dates_as_days),
         ]
         for branch in branches:
             branch.result()

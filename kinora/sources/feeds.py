@@ -24,6 +24,8 @@ PURCHASE_ROW_COLUMNS = [
 ]
 REVIEW_COLUMNS = ["id_review", "cid", "review_str"]
 LOG_COLUMNS = ["id_review", "log"]
+#: CSV files whose quoted fields hold doubled quotes and line breaks.
+QUOTED_CSV = {"escape": '"', "multiLine": "true"}
 
 
 def _format_of(path: str, fmt: str | None) -> str:
@@ -40,7 +42,7 @@ def read_text_feed(
     fmt: str | None = None,
     **csv_options: str,
 ) -> DataFrame:
-    """Read ``text_columns`` by name as strings, plus ``keep_columns`` as stored.
+    """Read ``text_columns`` by name as strings, plus those of ``keep_columns`` that exist, as stored.
 
     CSV files are read with a header and no schema inference, so every field is
     text; ``csv_options`` (for example ``escape='"'`` and ``multiLine='true'``)
@@ -52,7 +54,7 @@ def read_text_feed(
     else:
         df = spark.read.format(kind).load(path)
     cols = [F.col(c).cast("string").alias(c) for c in text_columns]
-    cols += [F.col(c) for c in keep_columns]
+    cols += [F.col(c) for c in keep_columns if c in df.columns]
     return df.select(*cols)
 
 
@@ -93,6 +95,30 @@ def read_purchase_upload_csv(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*PURCHASE_ROW_COLUMNS)
 
 
+def read_purchase_csv(spark: SparkSession, path: str, customer: str = "CustomerID") -> DataFrame:
+    """Purchase CSV files whose customer column is found by its header and all others by position.
+
+    The upload file of each line is the name of its own file.
+    """
+    lines = spark.read.option("header", True).options(**QUOTED_CSV).csv(path)
+    others = [c for c in PURCHASE_ROW_COLUMNS[:-1] if c != "customer_ref"]
+    found = dict(zip(others, [c for c in lines.columns if c != customer], strict=False)) | {"customer_ref": customer}
+    columns = [F.col(f"`{found[c]}`").alias(c) for c in PURCHASE_ROW_COLUMNS[:-1]]
+    return lines.select(*columns, F.regexp_extract(F.input_file_name(), "([^/]+)$", 1).alias("source_file"))
+
+
+def read_review_file(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Film reviews from a Parquet or CSV file, by column name, as text."""
+    options = QUOTED_CSV if _format_of(path, fmt) == "csv" else {}
+    return spread(read_text_feed(spark, path, REVIEW_COLUMNS, fmt=fmt, **options))
+
+
+def read_log_file(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Review logs from a Parquet or CSV file, by column name, as text, with ``received_at`` where the file has it."""
+    options = QUOTED_CSV if _format_of(path, fmt) == "csv" else {}
+    return spread(read_text_feed(spark, path, LOG_COLUMNS, ("received_at",), fmt, **options))
+
+
 def read_purchase_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw purchase upload lines: nine text columns."""
     return spread(read_text_feed(spark, table_path(root, "purchase_rows"), PURCHASE_ROW_COLUMNS))
@@ -105,11 +131,9 @@ def read_stored_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 def read_review_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw film reviews: ``id_review``, ``cid``, ``review_str`` as text."""
-    return spread(read_text_feed(spark, table_path(root, "review_rows"), REVIEW_COLUMNS))
+    return read_review_file(spark, table_path(root, "review_rows"))
 
 
 def read_review_logs(spark: SparkSession, root: str) -> DataFrame:
     """Raw review logs: ``id_review`` and the XML ``log`` as text, with ``received_at``."""
-    return spread(
-        read_text_feed(spark, table_path(root, "review_logs"), LOG_COLUMNS, keep_columns=("received_at",))
-    )
+    return read_log_file(spark, table_path(root, "review_logs"))

@@ -11,14 +11,19 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinora.operators.logs import parsed_logs, quarantined_logs, read_logs
-from kinora.operators.purchases import PURCHASE_COLUMNS, accepted_purchases, rejected_purchases
+from kinora.operators.logs import parsed_logs, quarantined_logs, read_logs, store_read_logs
+from kinora.operators.purchases import (
+    PURCHASE_COLUMNS,
+    accepted_from_classified,
+    classify_purchase_lines,
+    rejected_from_classified,
+)
 from kinora.operators.reviews import label_reviews
+from kinora.session import stored
 from kinora.sources import catalog
 from kinora.streaming.sinks import write_batch
 
@@ -61,12 +66,9 @@ def start_log_parse(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        read = read_logs(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(parsed_logs(read), parsed_path, batch_id)
-            write_batch(quarantined_logs(read), quarantine_path, batch_id)
-        finally:
-            read.unpersist()
+        read = store_read_logs(batch)
+        write_batch(parsed_logs(read), parsed_path, batch_id)
+        write_batch(quarantined_logs(read), quarantine_path, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -129,13 +131,10 @@ def start_purchase_load(
     query = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = accepted_purchases(lines).select(*PURCHASE_COLUMNS, F.lit(f"stream-{query}-{batch_id}").alias("load_id"))
-            catalog.insert_partitions(rows, purchase_table, replace=True)
-            write_batch(rejected_purchases(lines), quarantine_path, batch_id)
-        finally:
-            lines.unpersist()
+        lines, load_id = stored(classify_purchase_lines(batch), "purchase-lines"), F.lit(f"stream-{query}-{batch_id}")
+        rows = accepted_from_classified(lines).select(*PURCHASE_COLUMNS, load_id.alias("load_id"))
+        catalog.insert_partitions(rows, purchase_table, replace=True)
+        write_batch(rejected_from_classified(lines), quarantine_path, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 

@@ -59,6 +59,8 @@ def test_fact_over_parsed_logs_has_no_python_and_no_cartesian_join(spark, data_d
 
 
 def test_reports_read_only_the_columns_they_need(spark, data_dir):
+    # A plan that another test has cached would hide the scans.
+    spark.catalog.clearCache()
     plan = plan_of(purchase_reports.country_monthly_revenue_report(spark, tables(data_dir, "sf0.01")))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     assert schemas, plan
