@@ -4,8 +4,9 @@ Tokens (text blocks and structural tags) that occur equally often in the same
 pages of a host form an equivalence class (Arasu and Garcia-Molina, "Extracting
 Structured Data from Web Pages").  Classes that span nearly all of a host's
 pages are its template: their tags nest the page into slots, and their texts
-are the same everywhere.  What fills the slots of the article is its text;
-menus, adverts and other furniture are told by their elements.
+are the same everywhere.  Menus, adverts and other furniture are told by their
+elements.  A page that marks its article keeps all of it; the template only
+cleans pages that don't.
 
 An occurrence vector is kept as one hash, summed over pages, so classes come
 from two plain aggregations, and a host with a third of all pages is no
@@ -30,7 +31,7 @@ from kinora.llm.rows import map_batches, read_table, stored
 #: A class belongs to the template if it spans this share of a host's pages, and this many at least.
 TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 10
-#: A repeated text of more words than this is taken for content that several pages share.
+#: A template's text of more words than this is taken for content that several pages share, and stays.
 TEMPLATE_WORDS = 25
 
 #: Elements whose content is no text of the page.
@@ -134,16 +135,20 @@ def _hash(text: str) -> int:
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks, one a line, without furniture and without texts of the template.
+    """The article's blocks, one a line, without furniture.
 
-    A page without an article or main element gives all its blocks.  If
-    nothing but the template's texts would be left out, they stay.
+    A page without an article or main element gives all its blocks but the
+    short texts of the template.  If the page has no other texts than the
+    template's, it is a copy of its neighbours and stays whole.
     """
     found = [(text, in_article) for _, text, in_article, furniture in blocks(html) if not furniture]
-    if any(in_article for _, in_article in found):
-        found = [x for x in found if x[1]]
-    own = [text for text, _ in found if not template or _hash(text) not in template]
-    return "\n".join(own or [text for text, _ in found])
+    texts = [text for text, in_article in found if in_article]
+    if not texts:
+        texts = [text for text, _ in found]
+        shared = [_hash(text) in template for text in texts] if template else []
+        if not all(shared):
+            texts = [t for t, same in zip(texts, shared, strict=True) if not same or t.count(" ") >= TEMPLATE_WORDS]
+    return "\n".join(texts)
 
 
 def occurrences(pages: DataFrame) -> DataFrame:
@@ -155,9 +160,9 @@ def occurrences(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
                 page = _hash(html or "")
                 counts: Counter[tuple[int, bool]] = Counter()
-                for path, text, _, furniture in blocks(html or ""):
+                for path, text, in_article, furniture in blocks(html or ""):
                     counts[_hash(path), False] += 1
-                    if not furniture and text.count(" ") < TEMPLATE_WORDS:
+                    if not furniture and not in_article:
                         counts[_hash(text), True] += 1
                 for (token, is_text), n in counts.items():
                     hosts.append(host)

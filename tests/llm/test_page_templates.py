@@ -19,15 +19,20 @@ def test_broken_and_bare_pages():
     assert main_text("<div><p>a</p>b<div class='sidebar'>c</div></div>d<script>x") == "a\nb\nd"
 
 
-def page(i, notice="Follow us on the wire"):
-    return f"<article><h1>Title {i}</h1><p>{notice}</p><p>Text {i}</p><p>Text of the house</p></article>"
+LONG = "A paragraph that says more than a notice would " * 4
 
 
-def test_template_texts_go_and_copies_stay(spark):
-    rows = [(i, f"http://HOST.a/{i}", page(i, "Follow us on the wire" if i != 5 else "Other"), 1) for i in range(30)]
-    rows += [(100 + i, f"http://copies.a/{i}", page(0), 1) for i in range(15)]
-    rows += [(200 + i, f"http://few.a/{i}", page(i), 1) for i in range(3)]
+def page(i, tag, notice="Follow us on the wire"):
+    return f"<{tag}><h1>Title {i}</h1><p>{notice}</p><p>Text {i}</p><p>Text of the house</p><p>{LONG}</p></{tag}>"
+
+
+def test_template_texts_go_and_articles_and_copies_stay(spark):
+    rows = [(i, f"http://HOST.a/{i}", page(i, "div", "Follow us on the wire" if i != 5 else "Other"), 1) for i in range(30)]
+    rows += [(100 + i, f"http://copies.a/{i}", page(0, "div"), 1) for i in range(15)]
+    rows += [(200 + i, f"http://few.a/{i}", page(i, "div"), 1) for i in range(3)]
     rows += [(300, None, None, 1), (301, "http://few.a/", "", 1), (301, "http://few.a/", "", 1)]
+    rows += [(400 + i, f"http://articles.a/{i}", page(i, "article"), 1) for i in range(30)]
+    rows += [(500 + i, f"http://article-copies.a/{i}", page(0, "article"), 1) for i in range(15)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, host int").repartition(4)
     found = {r["page_id"]: (r["url"], r["text"], r["n_chars"]) for r in extracted(pages).collect()}
     for page_id, url, html, _ in rows:
