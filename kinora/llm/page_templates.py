@@ -60,35 +60,49 @@ _FURNITURE_NAMES = frozenset(
     " disqus respond replies reply discussion sidebar sidebars widget widgets menu menus nav navbar navigation breadcrumb"
     " breadcrumbs pagination pager share sharing social related recommended footer masthead toolbar skip".split()
 )
+#: Words of a class or id around articles that are not the page's own.
+_OTHERS_NAMES = frozenset(
+    "comment comments disqus respond replies reply discussion related recommended sponsor sponsored promo promotion widget"
+    " widgets".split()
+)
+#: How surely an element is furniture.  A layout's name, as in ``has-sidebar``, says nothing about an article inside.
+_LAYOUT, _OTHERS, _CERTAIN = 1, 2, 3
+#: Whose article a block is in: one among others' articles counts if the page has no article besides.
+_DOUBTFUL, _OWN = 1, 2
 #: Path of furniture inside a line of text, which is left out of the line.
 _MUTED = "-"
 _NAMED = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _furniture(tag: str, attributes: str, in_article: bool) -> int:
     if tag in _FURNITURE or tag == "header" and not in_article:
-        return True
+        return _CERTAIN
     if not attributes or tag in ("body", "html", "article", "main"):
-        return False
+        return 0
+    found = 0
     for name, *values in _NAMED.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
+            return _CERTAIN
         if name == "role" and value.lower() in _FURNITURE_ROLES:
-            return True
-        if name in ("class", "id") and any(part.lower() in _FURNITURE_NAMES for part in _PARTS.findall(value)):
-            return True
-    return False
-
-
-def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """The text blocks of a page in order: path of elements, text, whether in an article, whether furniture."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+            return _CERTAIN
+        if name in ("class", "id"):
+            parts = {part.lower() for part in _PARTS.findall(value)}
+            if not parts.isdisjoint(_OTHERS_NAMES) or not _FURNITURE_NAMES.isdisjoint(value.lower().split()):
+                found = _OTHERS
+            elif not parts.isdisjoint(_FURNITURE_NAMES):
+                found = max(found, _LAYOUT)
+    return found
+
+
+def blocks(html: str) -> Iterator[tuple[str, str, int, int]]:
+    """The text blocks of a page in order: path of elements, text, whose article if any, how surely furniture."""
+    stack: list[tuple[str, str, int, int]] = [("", "", 0, 0)]
     parts: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, str, bool, bool]]:
+    def block() -> Iterator[tuple[str, str, int, int]]:
         text = " ".join(references.unescape("".join(parts)).split())
         parts.clear()
         if text:
@@ -119,12 +133,16 @@ def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
                     if stack[i][0] in _BLOCKS:
                         break
             _, path, in_article, furniture = stack[-1]
-            hidden = furniture or _is_furniture(tag, attributes, in_article)
+            hidden = furniture if furniture == _CERTAIN else max(furniture, _furniture(tag, attributes, in_article > 0))
+            if tag in ("article", "main"):
+                in_article = _DOUBTFUL if in_article == _DOUBTFUL or furniture == _OTHERS else _OWN
+                if furniture < _CERTAIN:
+                    path, hidden = path.removeprefix(_MUTED), 0
             if tag in _BLOCKS:
                 path = f"{path}/{tag}"
             elif hidden and not furniture:
                 path = _MUTED
-            stack.append((tag, path, in_article or tag in ("article", "main"), hidden))
+            stack.append((tag, path, in_article, hidden))
     if not stack[-1][1].startswith(_MUTED):
         parts.append(html[at:])
     yield from block()
@@ -142,9 +160,9 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     template's, it is a copy of its neighbours and stays whole.
     """
     found = [(text, in_article) for _, text, in_article, furniture in blocks(html) if not furniture]
-    texts = [text for text, in_article in found if in_article]
-    if not texts:
-        texts = [text for text, _ in found]
+    whose = max((in_article for _, in_article in found), default=0)
+    texts = [text for text, in_article in found if in_article == whose]
+    if not whose:
         shared = [_hash(text) in template for text in texts] if template else []
         if not all(shared):
             texts = [t for t, same in zip(texts, shared, strict=True) if not same or t.count(" ") >= TEMPLATE_WORDS]

@@ -19,6 +19,17 @@ def test_broken_and_bare_pages():
     assert main_text("<div><p>a</p>b<div class='sidebar'>c</div></div>d<script>x") == "a\nb\nd"
 
 
+def test_names_around_an_article_do_not_hide_it():
+    for name in ("content has-sidebar", "page-with-ads", "comments-open", "sidebar"):
+        for tag in ("div", "span", "app-page"):
+            for article in ("article", "main"):
+                html = f"<{tag} class='{name}'>a<{article}><p>Text<p class=ad>no</{article}>b</{tag}>"
+                assert main_text(html) == "Text", html
+    others = "<div id=comments><article>Nice!</article></div><div class=related-posts><article>More</article></div>"
+    assert main_text(f"<div class=has-sidebar><article><p>Text</p>{others}</article>{others}</div>{others}") == "Text"
+    assert main_text("<p>Text</p><aside><article>Aside</article></aside><div hidden><main>no</main></div>") == "Text"
+
+
 LONG = "A paragraph that says more than a notice would " * 4
 
 
