@@ -1,12 +1,18 @@
-"""Line deduplication over a whole corpus, by overlapping windows of three lines.
+"""Line deduplication over a whole corpus, by overlapping windows of three lines or 33 words.
 
 Lines are those between newlines, and a line of more than ``LINE_WORDS`` words
 is wrapped into several, as on a page.  Every three consecutive lines with
-text make a window.  Of windows with the same text, the first in the order of
-document ids stays; the lines that later ones cover are merged into runs and
-removed.  A repeated line of over 48 words is thus found by itself, a shorter
-one only together with its neighbours, which keeps common phrases in place.
-Every line that is removed has an equal one that stays earlier in the corpus.
+text make a window.  A passage that begins inside a line is wrapped elsewhere
+in each copy, so windows of ``WINDOW_WORDS`` words, as many as three wrapped
+lines have at least, also begin at words chosen by the text itself: those
+whose hash falls in a fixed class, and every ``STRIDE`` words back from them.
+A repeated passage of over 50 words holds such a window unless none of its
+words is in the class (about one passage in 900).
+
+Of windows with the same words, the first in the order of document ids stays;
+the words that later ones cover are merged into runs and removed.  A shorter
+line is found only together with its neighbours, which keeps common phrases in
+place.  All words that are removed have equal ones earlier in the corpus.
 
 Both joins are merge joins by hint: what repeats grows with the corpus, so the
 plan is the same at every size.
@@ -21,70 +27,99 @@ from kinora.llm.rows import read_table, stored, text_key
 
 LINE_WORDS = 16
 WINDOW_LINES = 3
+WINDOW_WORDS = (WINDOW_LINES - 1) * LINE_WORDS + 1
+#: One word in so many begins a window, and others so far before it that any 50 words hold a whole one.
+CLASSES = 8
+STRIDE = 50 - WINDOW_WORDS + 1
 _BLANKS = " \t\r\n"
 
 
-def _lines(text: str) -> Column:
-    """The lines of ``text`` with their line ends and trailing blanks; joined, they give the text again."""
-    wrapped = rf"(?: *+[^ \n]++ ++){{{LINE_WORDS}}}|[^\n]*+\n|[^\n]++"
-    return F.regexp_extract_all(F.col(text), F.lit(wrapped), F.lit(0))
+def _words(text: str) -> Column:
+    """The words of ``text`` with the blanks and line ends after them; joined, they give the text again."""
+    return F.regexp_extract_all(F.col(text), F.lit(r"[ \t\r\n]*+[^ \t\r\n]++[ \t\r\n]*+"), F.lit(0))
+
+
+def _n_lines(text: Column) -> Column:
+    """How many lines ``text`` has, wrapped ones and empty ones included."""
+    wrapped = rf"(?:[ \t\r]*+[^ \t\r\n]++[ \t\r]*+){{{LINE_WORDS}}}\n?|[^\n]*+\n|[^\n]++"
+    return F.regexp_count(text, F.lit(wrapped))
 
 
 def _windows(documents: DataFrame) -> DataFrame:
-    """``(row, first_line, last_line, window)``: each window's place and the hash of its text."""
+    """``(row, first, last, window)``: each window's first and last word and the hash of its text."""
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key("text").alias("text_key"))
-    filled = F.filter(
+    words = documents.select(row.alias("row"), _words("text").alias("words")).where(F.size("words") >= WINDOW_LINES)
+    places = F.sequence(F.lit(0), F.size("words") - 1)
+    begins = F.filter(places, lambda i: (i == 0) | F.get("words", i - 1).contains("\n"))
+    words = words.select(
+        "row",
+        F.transform("words", lambda word: F.btrim(word, F.lit(_BLANKS))).alias("plain"),
+        begins.alias("begins"),
+    )
+    size = F.size("plain")
+    lines = F.flatten(
         F.transform(
-            _lines("text"),
-            lambda line, at: F.struct(at.alias("at"), F.btrim(line, F.lit(_BLANKS)).alias("line")),
-        ),
-        lambda x: x["line"] != "",
+            "begins", lambda at, i: F.sequence(at, F.coalesce(F.get("begins", i + 1), size) - 1, F.lit(LINE_WORDS))
+        )
     )
-    lines = documents.select(row.alias("row"), filled.alias("filled"))
-    lines = lines.select(
-        "row", F.transform("filled", lambda x: F.struct(x["at"], F.xxhash64(x["line"]).alias("hash"))).alias("filled")
-    ).where(F.size("filled") >= WINDOW_LINES)
-    window = F.transform(
-        F.sequence(F.lit(0), F.size("filled") - WINDOW_LINES),
-        lambda i: F.struct(
-            F.col("filled")[i]["at"].alias("first_line"),
-            F.col("filled")[i + WINDOW_LINES - 1]["at"].alias("last_line"),
-            F.xxhash64(*[F.col("filled")[i + k]["hash"] for k in range(WINDOW_LINES)]).alias("window"),
+    chosen = F.filter(
+        F.sequence(F.lit(0), size - 1),
+        lambda i: F.pmod(F.xxhash64(F.get("plain", i), F.get("plain", i + 1)), F.lit(CLASSES)) == 0,
+    )
+    words = words.select("row", "plain", lines.alias("lines"), chosen.alias("chosen"))
+
+    def window(first: Column, end: Column, *shape: Column) -> Column:
+        text = F.slice("plain", first + 1, end - first)
+        return F.struct(first.alias("first"), (end - 1).alias("last"), F.xxhash64(text, *shape).alias("window"))
+
+    of_lines = F.transform(
+        F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: i <= F.size("lines") - WINDOW_LINES),
+        lambda i: window(
+            F.get("lines", i),
+            F.coalesce(F.get("lines", i + WINDOW_LINES), size),
+            *[F.get("lines", i + k) - F.get("lines", i) for k in range(1, WINDOW_LINES)],
         ),
     )
-    return lines.select("row", F.explode(window).alias("found")).select("row", "found.*")
+    strides = F.flatten(
+        F.transform(
+            "chosen",
+            lambda at, i: F.sequence(at, F.coalesce(F.get("chosen", i - 1), F.lit(-1)) + 1, F.lit(-STRIDE)),
+        )
+    )
+    of_words = F.transform(
+        F.filter(strides, lambda at: at <= size - WINDOW_WORDS), lambda at: window(at, at + WINDOW_WORDS)
+    )
+    return words.select("row", F.explode(F.concat(of_lines, of_words)).alias("found")).select("row", "found.*")
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
-    """``(row, kept, tail, n_removed)`` of rows that lose lines.
+    """``(row, kept, tail)`` of rows that lose words.
 
-    ``kept`` lists the runs ``(begin, length)`` of lines that stay before the
-    last removed one, ``tail`` is the first line after it.
+    ``kept`` lists the runs ``(begin, length)`` of words that stay before the
+    last removed one, ``tail`` is the first word after it.
     """
     windows = _windows(documents)
     repeated = (
         windows.groupBy("window")
-        .agg(F.count("*").alias("n"), F.min(F.struct("row", "first_line")).alias("earliest"))
+        .agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("earliest"))
         .where("n > 1")
         .select("window", "earliest")
     )
     later = (
         windows.join(stored(repeated, "repeated-windows").hint("merge"), "window")
-        .where(F.struct("row", "first_line") > F.col("earliest"))
-        .select("row", "first_line", "last_line")
+        .where(F.struct("row", "first") > F.col("earliest"))
+        .select("row", "first", "last")
         .distinct()
     )
-    before = Window.partitionBy("row").orderBy("first_line").rowsBetween(Window.unboundedPreceding, -1)
-    covered = later.withColumn("next", F.coalesce(F.max("last_line").over(before) + 1, F.lit(0)))
+    before = Window.partitionBy("row").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    covered = later.withColumn("next", F.coalesce(F.max("last").over(before) + 1, F.lit(0)))
     gap = F.when(
-        F.col("first_line") > F.col("next"),
-        F.struct(F.col("next").alias("begin"), (F.col("first_line") - F.col("next")).alias("length")),
+        F.col("first") > F.col("next"),
+        F.struct(F.col("next").alias("begin"), (F.col("first") - F.col("next")).alias("length")),
     )
-    fresh = F.greatest(F.lit(0), F.col("last_line") + 1 - F.greatest("first_line", "next"))
     return covered.groupBy("row").agg(
         F.array_sort(F.collect_list(gap)).alias("kept"),
-        (F.max("last_line") + 1).alias("tail"),
-        F.sum(fresh).alias("n_removed"),
+        (F.max("last") + 1).alias("tail"),
     )
 
 
@@ -101,19 +136,23 @@ def without_repeated_lines(documents: DataFrame, removed: str = "n_removed_lines
         F.col("row.text_key").alias("_row_key"),
         F.col("kept").alias("_kept"),
         F.col("tail").alias("_tail"),
-        F.col("n_removed").alias("_n_removed"),
     )
     match = documents["doc_id"].eqNullSafe(runs["_row_id"]) & (text_key(documents["text"]) == runs["_row_key"])
     joined = documents.join(runs.hint("merge"), match, "left").withColumn(
-        "_lines", F.when(F.col("_n_removed").isNotNull(), _lines("text"))
+        "_words", F.when(F.col("_tail").isNotNull(), _words("text"))
     )
-    before = F.flatten(F.transform("_kept", lambda run: F.slice("_lines", run["begin"] + 1, run["length"])))
-    after = F.slice("_lines", F.col("_tail") + 1, F.size("_lines"))
+    # The removed runs lie between the kept ones: each ends where the next begins, the last at the tail.
+    ends = F.concat(F.transform("_kept", lambda run: run["begin"]), F.array("_tail"))
+    begins = F.concat(F.array(F.lit(0)), F.transform("_kept", lambda run: run["begin"] + run["length"]))
+    gone = F.zip_with(begins, ends, lambda begin, end: F.array_join(F.slice("_words", begin + 1, end - begin), ""))
+    n_removed = F.aggregate(gone, F.lit(0), lambda n, run: n + _n_lines(run))
+    before = F.flatten(F.transform("_kept", lambda run: F.slice("_words", run["begin"] + 1, run["length"])))
+    after = F.slice("_words", F.col("_tail") + 1, F.size("_words"))
     text = F.when(
-        F.col("_n_removed").isNotNull(), F.rtrim(F.array_join(F.concat(before, after), ""), F.lit("\n"))
+        F.col("_tail").isNotNull(), F.rtrim(F.array_join(F.concat(before, after), ""), F.lit("\n"))
     ).otherwise(F.col("text"))
     columns = [text.alias("text") if c == "text" else F.col(c) for c in documents.columns]
-    return joined.select(*columns, F.coalesce("_n_removed", F.lit(0)).cast("long").alias(removed))
+    return joined.select(*columns, F.coalesce(n_removed, F.lit(0)).cast("long").alias(removed))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:

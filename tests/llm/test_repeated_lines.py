@@ -67,6 +67,26 @@ def test_later_windows_go_and_the_first_stays(spark):
     assert found == dict(enumerate(plain_removal(texts)))
 
 
+def test_passages_are_found_at_any_place_in_a_line(spark):
+    rng = random.Random(5)
+
+    def words(n):
+        return " ".join(simple_prose(rng, n + 9).split()[:n])
+
+    passages = [words(60) for _ in range(40)]
+    texts = [f"{words(20)} {p} {words(20)}" for p in passages]
+    texts += [f"{words(20 + 1 + i % 15)} {p} {words(20)}" for i, p in enumerate(passages)]
+    found = {r["doc_id"]: r for r in without_repeated_lines(frame(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        left = found[i]["text"].split()
+        if i < 40:
+            assert found[i]["text"] == text and not found[i]["n_removed_lines"]
+        else:
+            own = 20 + 1 + (i - 40) % 15
+            assert left[:own] == text.split()[:own] and left[-20:] == text.split()[-20:]
+            assert len(left) <= own + 20 + 60 - 33 and found[i]["n_removed_lines"] >= 3
+
+
 def test_odd_rows_stay(spark):
     docs = frame(spark, odd_texts() + ["p\nq\nr"] * 3, [*range(11), 20, 20, None])
     result = without_repeated_lines(docs)
