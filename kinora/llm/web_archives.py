@@ -4,6 +4,8 @@ A record can be read on its own only if it is a gzip member of its own.  Many
 archives are compressed as a whole instead, so reaching one record means
 inflating all before it.  The normaliser inflates such a stream once, writes
 every record as its own member, and lists where each lies in a sidecar file.
+On the way it reduces pages that repeat another's content to revisit records:
+only digests are compared between tasks, never the pages themselves.
 
 Tasks write each file under a new name and report it when it is whole; what a
 lost task leaves behind is in no report and so is never read.
@@ -52,76 +54,83 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: object, url: str | None, payload: bytes, refers_to: object, date: str) -> bytes:
-    """One record: the page's HTTP response, or for a copy of page ``refers_to`` its HTTP headers alone."""
+def _page_uri(page_id: object) -> str:
+    return f"<{_PAGE}{'' if page_id is None else quote(str(page_id))}>"
+
+
+def _record(page_id: object, url: str | None, payload: bytes, digest: str, date: str) -> bytes:
+    """A page's HTTP response as one record."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    copy = refers_to is not None
-    block = http if copy else http + payload
     headers = [
-        ("WARC-Type", "revisit" if copy else "response"),
-        ("WARC-Record-ID", f"<{_PAGE}{'' if page_id is None else quote(str(page_id))}>"),
+        ("WARC-Type", "response"),
+        ("WARC-Record-ID", _page_uri(page_id)),
         ("WARC-Date", date),
         ("WARC-Target-URI", None if url is None else _CONTROL.sub(lambda m: quote(m[0]), url)),
-        ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"),
-        ("WARC-Profile", _REVISIT_PROFILE if copy else None),
-        ("WARC-Refers-To", f"<{_PAGE}{quote(str(refers_to))}>" if copy else None),
+        ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("Content-Type", "application/http;msgtype=response"),
-        ("Content-Length", len(block)),
+        ("Content-Length", len(http) + len(payload)),
     ]
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers if value is not None)
-    return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + _RECORD_END
+    return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + http + payload + _RECORD_END
 
 
-def with_copies_marked(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``page_id, url, payload, refers_to``: pages as records, copies referring to the page they repeat.
+def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+    """Writes every page into archives, each compressed as a whole, and reports each record.
 
-    Of pages with equal payloads of at least ``least_bytes`` bytes, the one
-    with the largest id is kept whole.  A null html is an empty payload.
-    """
-    payload = F.coalesce(utf8("html"), F.lit(b""))
-    # Digest and length stand for the payload, so that only short rows are grouped.
-    key = F.struct(F.sha1(payload).alias("sha1"), F.length(payload).alias("n"))
-    rows = pages.select("page_id", "url", payload.alias("payload"), key.alias("key"))
-    groups = pages.select("page_id", key.alias("key")).groupBy("key").agg(F.max("page_id").alias("whole"), F.count("*").alias("copies"))
-    copied = groups.where((F.col("copies") > 1) & (F.col("key.n") >= least_bytes)).select("key", "whole")
-    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("whole")), F.col("whole"))
-    return rows.join(copied, "key", "left").select("page_id", "url", "payload", refers_to.alias("refers_to"))
-
-
-def write_archives(records: DataFrame, folder: str) -> DataFrame:
-    """Writes records into archives, each compressed as a whole; returns ``(path, n_records)`` of each.
-
-    ``records`` are those of :func:`with_copies_marked`.  Computing the result
-    again writes the archives again, so store it before use.
+    Returns ``(path, number, page_id, payload_bytes, payload_digest)``, numbers
+    from 0 in each archive.  A null html is an empty payload.  Computing the
+    result again writes the archives again, so store it before use.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    names = ["path", "number", "page_id", "payload_bytes", "payload_digest"]
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)
         system.create_dir(root, recursive=True)
         file, name, packer, n, size = None, "", None, 0, 0
 
-        def finish() -> pa.RecordBatch:
+        def finish() -> None:
             file.write(packer.flush())
             file.close()
-            return pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "n_records": [n]})
 
         for batch in batches:
-            for row in zip(*(batch[c] for c in ("page_id", "url", "payload", "refers_to")), strict=True):
+            reports = []
+            for page_id, url, html in zip(batch["page_id"], batch["url"], batch["html"], strict=True):
                 if file is None:
                     name, n, size = f"{uuid.uuid4().hex}.warc.gz", 0, 0
                     file = system.open_output_stream(f"{root}/{name}", compression=None)
                     packer = zlib.compressobj(wbits=31)
-                record = _record(*(value.as_py() for value in row), date)
+                payload = html.as_py() or b""
+                digest = payload_digest(payload)
+                record = _record(page_id.as_py(), url.as_py(), payload, digest, date)
                 file.write(packer.compress(record))
+                reports.append((f"{folder}/{name}", n, len(payload), digest))
                 n, size = n + 1, size + len(record)
                 if size >= ARCHIVE_BYTES:
-                    yield finish()
+                    finish()
                     file = None
+            if reports:
+                path, number, length, digest = map(pa.array, zip(*reports, strict=True))
+                yield pa.RecordBatch.from_arrays([path, number, batch["page_id"], length, digest], names=names)
         if file is not None:
-            yield finish()
+            finish()
+
+    kind = pages.schema["page_id"].dataType.simpleString()
+    rows = pages.select("page_id", "url", utf8("html").alias("html"))
+    return map_batches(rows, step, f"path string, number long, page_id {kind}, payload_bytes long, payload_digest string")
 
-    return map_batches(records, step, "path string, n_records long")
+
+def copies(records: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """``(path, number, refers_to)``: records that repeat the payload of another, and that one's page.
+
+    Of ``records`` (see :func:`write_archives`) with equal payloads of at least
+    ``least_bytes`` bytes, the one with the largest ``page_id`` is no copy.
+    """
+    payload = ["payload_digest", "payload_bytes"]
+    groups = records.where(F.col("payload_bytes") >= least_bytes).groupBy(*payload)
+    repeated = groups.agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1 AND refers_to IS NOT NULL")
+    others = ~F.col("page_id").eqNullSafe(F.col("refers_to"))
+    return records.join(repeated.drop("n"), payload).where(others).select("path", "number", "refers_to")
 
 
 def _headers(stream: BinaryIO) -> tuple[bytes, dict[str, str]]:
@@ -135,11 +144,20 @@ def _headers(stream: BinaryIO) -> tuple[bytes, dict[str, str]]:
     return head and head + b"\r\n", {name.strip().lower(): value.strip() for name, _, value in fields}
 
 
-def normalise(archive: str, target: str) -> int:
+def _as_revisit(head: bytes, http: bytes, refers_to: object) -> bytes:
+    """The headers of a response record, changed to those of a copy whose block is its HTTP headers alone."""
+    changed = (b"warc-type:", b"content-length:")
+    kept = [line for line in head.split(b"\r\n") if line and not line.lower().startswith(changed)]
+    added = f"WARC-Profile: {_REVISIT_PROFILE}\r\nWARC-Refers-To: {_page_uri(refers_to)}\r\nContent-Length: {len(http)}"
+    return b"\r\n".join([kept[0], b"WARC-Type: revisit", *kept[1:], added.encode(), b"", b""])
+
+
+def normalise(archive: str, target: str, revisits: dict[int, object] | None = None) -> int:
     """Rewrites an archive with one gzip member a record, and a sidecar with each one's offset and length.
 
-    The stream is inflated once, piece by piece, so neither archive nor records need fit into memory.
-    Returns the number of records.
+    The stream is inflated once, piece by piece, so neither archive nor records
+    need fit into memory.  ``revisits`` names records, by number, that repeat
+    the payload of a page; they keep their headers only.  Returns the number of records.
     """
     (source, path), (system, out) = _open(archive), _open(target)
     n, offset = 0, 0
@@ -154,37 +172,51 @@ def normalise(archive: str, target: str) -> int:
             if not head:
                 return n
             packer, left, begin = zlib.compressobj(wbits=31), int(fields["content-length"]), offset
-            pieces = [packer.compress(head)]
+            copy = (revisits or {}).get(n)
+            if copy is not None:
+                http, _ = _headers(stream)
+                left -= len(http)
+                head = _as_revisit(head, http, copy) + http
+            packed = packer.compress(head)
             while left:
                 chunk = stream.read(min(left, CHUNK))
                 if not chunk:
                     raise EOFError(f"{archive} ends inside a record")
                 left -= len(chunk)
-                pieces.append(packer.compress(chunk))
-                offset += members.write(b"".join(pieces))
-                pieces = []
-            offset += members.write(b"".join([*pieces, packer.compress(_RECORD_END), packer.flush()]))
+                if copy is None:
+                    offset += members.write(packed + packer.compress(chunk))
+                    packed = b""
+            offset += members.write(packed + packer.compress(_RECORD_END) + packer.flush())
             sidecar.write(f"{begin} {offset - begin} {fields['warc-record-id']}\n".encode())
             n += 1
 
 
-def normalised_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Normalises archives, each in one task; returns ``(path, n_records)`` of the new ones, to be stored before use."""
+def normalised_archives(records: DataFrame, revisits: DataFrame, folder: str) -> DataFrame:
+    """Normalises the archives that hold ``records``, each in one task, and turns ``revisits`` into such.
+
+    Returns ``(path, n_records)`` of the new archives, to be stored before use.
+    """
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)
         system.create_dir(root, recursive=True)
         for batch in batches:
-            for path in batch["path"]:
+            for path, numbers, pages in zip(batch["path"], batch["numbers"], batch["pages"], strict=True):
                 target = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-                yield pa.RecordBatch.from_pydict({"path": [target], "n_records": [normalise(path.as_py(), target)]})
+                known = dict(zip(numbers.as_py() or [], pages.as_py() or [], strict=True))
+                yield pa.RecordBatch.from_pydict({"path": [target], "n_records": [normalise(path.as_py(), target, known)]})
 
-    return map_batches(_spread(archives), step, "path string, n_records long")
+    # An archive's size bounds its list.
+    entries = F.collect_list(F.struct("number", "refers_to"))
+    listed = revisits.groupBy("path").agg(entries.alias("entries"))
+    archives = records.select("path").distinct().join(listed, "path", "left")
+    rows = archives.select("path", F.col("entries.number").alias("numbers"), F.col("entries.refers_to").alias("pages"))
+    return map_batches(_spread(stored(rows, "archives")), step, "path string, n_records long")
 
 
 def _spread(archives: DataFrame) -> DataFrame:
     """Archives dealt to as many tasks as there are archives."""
-    return archives.select("path").repartition(max(1, archives.count()))
+    return archives.repartition(max(1, archives.count()))
 
 
 def read_member(member: bytes) -> dict[str, object]:
@@ -239,7 +271,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    return map_batches(_spread(archives), step, ", ".join(f"{c} {k}" for c, k in kinds.items()))
+    return map_batches(_spread(archives.select("path")), step, ", ".join(f"{c} {k}" for c, k in kinds.items()))
 
 
 def archived(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
@@ -248,8 +280,8 @@ def archived(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
     Every row gets a record, also one that repeats an id or has a null id, url
     or html; other columns don't matter.  Without rows there is no archive.
     """
-    whole = stored(write_archives(with_copies_marked(pages, least_bytes), f"{folder}/whole"), "archives")
-    return stored(normalised_archives(whole, f"{folder}/normalised"), "normalised-archives")
+    records = stored(write_archives(pages, f"{folder}/whole"), "archive-records")
+    return stored(normalised_archives(records, copies(records, least_bytes), f"{folder}/normalised"), "normalised-archives")
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:

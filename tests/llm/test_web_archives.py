@@ -77,6 +77,7 @@ def test_foreign_archive(tmp_path):
 
 
 def test_small_copies_and_no_pages(spark, tmp_path):
-    marked = wa.with_copies_marked(pages(spark, ROWS), least_bytes=1).collect()
-    assert {r.page_id: r.refers_to for r in marked if r.refers_to} == {2: 4, 3: 4}
+    archives = wa.archived(pages(spark, ROWS), str(tmp_path), least_bytes=1)
+    found = wa.read_archives(archives, payloads=False).where("record_type = 'revisit'").collect()
+    assert {r.page_id: r.refers_to for r in found} == {"2": "4", "3": "4"}
     assert wa.read_archives(wa.archived(pages(spark, ROWS).where("false"), str(tmp_path))).count() == 0
