@@ -3,8 +3,8 @@
 Order of work, all over one snapshot of the four feeds:
 
 1. create the warehouse database and the typed purchase table if absent;
-2. load purchases: accepted lines of upload files not loaded before are added
-   to the table, and refused lines to a quarantine table with their reason;
+2. load purchases: accepted lines are added to the table, and refused lines to
+   a quarantine table with their reason;
 3. stage the three purchase columns as CSV with a header and register an
    external table over it;
 4. label reviews and stage them as Avro; parse logs, stage them as Avro and
@@ -14,7 +14,7 @@ Order of work, all over one snapshot of the four feeds:
 
 A build fails before writing anything when staged outputs or a non-empty fact
 table already exist, unless ``rebuild`` is asked; a rebuild overwrites them,
-and its purchase load skips the files that are already in the table, so
+and its purchase load takes the place of the build's earlier one, so
 purchases are never doubled or lost however often the build is stopped or rerun.
 """
 
@@ -33,6 +33,7 @@ from kinora.operators.fact import fact_table
 from kinora.operators.logs import parsed_logs, quarantined_logs, store_read_logs
 from kinora.operators.purchases import (
     PURCHASE_COLUMNS,
+    PURCHASE_TABLE_DDL,
     STAGED_PURCHASE_DDL,
     accepted_from_classified,
     classify_purchase_lines,
@@ -40,7 +41,7 @@ from kinora.operators.purchases import (
     stage_purchases,
 )
 from kinora.operators.reviews import label_reviews
-from kinora.session import stored
+from kinora.session import stored, unique_name
 from kinora.sources import catalog
 from kinora.sources.feeds import PURCHASE_ROW_COLUMNS
 from kinora.sources.files import (
@@ -50,11 +51,20 @@ from kinora.sources.files import (
     write_avro,
     write_csv,
 )
-
-PURCHASE_REJECT_DDL = ", ".join([f"{c} STRING" for c in PURCHASE_ROW_COLUMNS] + ["reason STRING", "load_id STRING"])
-PROGRESS_DDL = "source_file STRING, accepted BIGINT, refused BIGINT, run INT, load_id STRING"
-# Parts of the purchase table: the rows from before the first load, and each group of files.
-STORED_PART, FILES_PART = "stored", "files-"
+from kinora.sources.versions import PART, Parts, VersionedTables
+
+#: Tables of purchase loads, which change together: accepted lines, refused lines, refused lines that were repaired
+#: and moved to the accepted ones, and the ledger of upload files.
+PURCHASES, REJECTS, REPAIRS, PROGRESS = "user_purchase", "purchase_rejects", "purchase_repairs", "purchase_load_progress"
+REJECT_DDL = ", ".join([f"{c} STRING" for c in PURCHASE_ROW_COLUMNS] + ["reason STRING"])
+PURCHASE_TABLES = {
+    PURCHASES: PURCHASE_TABLE_DDL,
+    REJECTS: REJECT_DDL,
+    REPAIRS: f"{REJECT_DDL}, customer_id STRING",
+    PROGRESS: "source_file STRING, accepted BIGINT, refused BIGINT, run INT",
+}
+#: The load that brings rows from before the first load, and that of the whole build.
+STORED_LOAD, BUILD_LOAD = "stored", "build"
 LOG_QUARANTINE_COLUMNS = ["id_review", "log", "received_at", "reason"]
 
 # Dimension views: (view name, column, key column).
@@ -87,18 +97,24 @@ class Warehouse:
         return [self.staged(n) for n in ("user_purchase", "movies_reviews", "logs_reviews")]
 
 
-def _loaded_parts(spark: SparkSession, table: str) -> set[str]:
-    """Values of ``load_id`` in a table's partitions: a few for each load run."""
-    return {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+def purchase_tables(spark: SparkSession, wh: Warehouse) -> VersionedTables:
+    """The tables of purchase loads with all their versions."""
+    return VersionedTables(spark, f"{wh.database_path}/purchases", PURCHASE_TABLES)
+
 
+def publish_purchases(spark: SparkSession, wh: Warehouse) -> None:
+    """Brings the catalog's purchase tables to the newest version: each part of it is a partition there.
 
-def _empty_uncommitted(spark: SparkSession, table: str, committed: set[str]) -> None:
-    """Empties parts of file loads that a stopped run wrote but did not record."""
-    fields = [f for f in spark.table(table).schema.fields if f.name != "load_id"]
-    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
-    for part in _loaded_parts(spark, table) - committed:
-        if part.startswith(FILES_PART):
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_id = '{part}') SELECT {nothing} WHERE false")
+    Repeats until no other load has made a version meanwhile, so the last one to end leaves them current.
+    """
+    tables, shown = purchase_tables(spark, wh), None
+    while shown != (newest := tables.newest()):
+        for name, parts in tables.parts(newest).items():
+            listed = {part.path.rsplit("/", 1)[1]: part.path for part in parts}
+            known = set(catalog.partition_values(spark, wh.table(name)))
+            added = {value: path for value, path in listed.items() if value not in known}
+            catalog.swap_partitions(spark, wh.table(name), added, sorted(v for v in known if v.startswith(PART) and v not in listed))
+        shown = newest
 
 
 def load_purchases(
@@ -108,60 +124,62 @@ def load_purchases(
     stored_purchases: DataFrame | None,
     groups: int = 1,
     after_group: Callable[[int], None] | None = None,
+    load: str | None = None,
+    replace: bool = False,
 ) -> None:
-    """Adds upload files to the purchase table, each file once, and their refused lines to the quarantine.
-
-    The ledger ``purchase_load_progress`` holds a row for each file whose lines
-    are all in place.  A load takes the files that the ledger lacks and leaves
-    everything that earlier loads wrote, so a new delivery is added to what is
-    there, and a load that was stopped can be started again over any input.
-    With several ``groups`` the files are committed group by group, and a
-    restart skips those that are done; ``after_group`` runs after each commit.
-
-    ``stored_purchases``, rows from before the first load, are written unless
-    the table holds them already.
+    """Adds upload lines to the purchase table, and refused ones to the quarantine.
+
+    Every load adds all its lines, also of files that earlier loads have
+    brought, and several may run at the same time.  To start a stopped load
+    again, name both runs alike in ``load``: the second skips the files that
+    the first has finished.  With ``replace`` it takes the place of all that
+    loads of this name have brought instead.
+
+    Upload files are dealt into ``groups``; each group's accepted lines,
+    refused lines and ledger rows appear together in one new version.
+    ``after_group`` runs after each.  ``stored_purchases``, rows from before
+    the first load, come with the first group unless the table has them.
     """
-    table, rejects, ledger = (wh.table(n) for n in ("user_purchase", "purchase_rejects", "purchase_load_progress"))
-    catalog.create_purchase_table(spark, table, f"{wh.database_path}/user_purchase")
-    catalog.create_partitioned_table(
-        spark, rejects, PURCHASE_REJECT_DDL, "load_id", f"{wh.database_path}/purchase_rejects"
-    )
-    if not catalog.table_exists(spark, ledger):
-        spark.sql(f"CREATE TABLE {ledger} ({PROGRESS_DDL}) USING parquet LOCATION '{wh.database_path}/progress'")
-    # One row for each group of each run.
-    runs = spark.table(ledger).select("run", "load_id").distinct().collect()
-    committed, run = {r["load_id"] for r in runs}, 1 + max((r["run"] for r in runs), default=0)
-    for name in (table, rejects):
-        _empty_uncommitted(spark, name, committed)
-
-    done = spark.table(ledger).select(F.col("source_file").alias("_done"))
-    pending = purchase_rows.join(done, F.col("source_file").eqNullSafe(F.col("_done")), "left_anti")
-    # Each line is classified once, into shared storage that all inserts read.
+    for name, ddl in PURCHASE_TABLES.items():
+        catalog.create_partitioned_table(spark, wh.table(name), f"{ddl}, load_id STRING", "load_id", f"{wh.database_path}/{name}")
+    tables, load = purchase_tables(spark, wh), load or unique_name("load")
+    earlier = tables.read(PROGRESS, owner=load)
+    run = 1 + (earlier.agg(F.max("run")).first()[0] or 0)
+    if run > 1 and not replace:
+        done = earlier.select(F.col("source_file").alias("_done"))
+        purchase_rows = purchase_rows.join(done, F.col("source_file").eqNullSafe(F.col("_done")), "left_anti")
+
+    # Each line is classified once, into shared storage that all writes of its group read.
     group = F.pmod(F.xxhash64("source_file"), F.lit(groups)).cast("int")
-    lines = stored(classify_purchase_lines(pending).withColumn("_group", group), "purchase-lines")
+    lines = stored(classify_purchase_lines(purchase_rows).withColumn("_group", group), "purchase-lines", "_group" if groups > 1 else None)
 
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        seed = None
-        if stored_purchases is not None and STORED_PART not in _loaded_parts(spark, table):
-            rows = stored_purchases.select(*PURCHASE_COLUMNS, F.lit(STORED_PART).alias("load_id"))
-            seed = pool.submit(catalog.insert_partitions, rows, table, True)
+    def commit(new: Parts, first: bool) -> None:
+        def added(parts: Parts) -> Parts:
+            if replace and first:
+                parts = {table: [p for p in listed if p.owner != load] for table, listed in parts.items()}
+            seeded = any(part.owner == STORED_LOAD for part in parts[PURCHASES])
+            return {t: [*listed, *(p for p in new.get(t, []) if not (seeded and p.owner == STORED_LOAD))] for t, listed in parts.items()}
+
+        tables.commit(added)
+        publish_purchases(spark, wh)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
         for number in range(groups):
-            part, load_id = lines.where(F.col("_group") == number), f"{FILES_PART}{run}-{number}"
-            named = F.lit(load_id).alias("load_id")
-            inserts = [
-                pool.submit(catalog.insert_partitions, rows.select("*", named), name, False)
-                for rows, name in ((accepted_from_classified(part), table), (rejected_from_classified(part), rejects))
-            ]
-            for insert in inserts:
-                insert.result()
+            part = lines.where(F.col("_group") == number)
             counts = part.groupBy("source_file").agg(
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"), F.count("reason").alias("refused")
             )
-            counts.select("*", F.lit(run).alias("run"), named).coalesce(1).write.insertInto(ledger)
+            writes = [
+                pool.submit(tables.write, accepted_from_classified(part), PURCHASES, load),
+                pool.submit(tables.write, rejected_from_classified(part), REJECTS, load),
+                pool.submit(tables.write, counts.withColumn("run", F.lit(run)).coalesce(1), PROGRESS, load),
+            ]
+            if number == 0 and stored_purchases is not None and not tables.holds(PURCHASES, STORED_LOAD):
+                writes.append(pool.submit(tables.write, stored_purchases.select(*PURCHASE_COLUMNS), PURCHASES, STORED_LOAD))
+            accepted, refused, counted, *seed = [write.result() for write in writes]
+            commit({PURCHASES: [accepted, *seed], REJECTS: [refused], PROGRESS: [counted]}, number == 0)
             if after_group is not None:
                 after_group(number)
-        if seed is not None:
-            seed.result()
 
 
 def stage_purchase_file(spark: SparkSession, wh: Warehouse, mode: str) -> None:
@@ -285,7 +303,7 @@ def build_warehouse(
     # stays in one branch; the CSV export and the fact both only read it.
     with ThreadPoolExecutor(max_workers=3) as pool:
         branches = [
-            pool.submit(load_purchases, spark, wh, purchase_rows, stored_purchases),
+            pool.submit(load_purchases, spark, wh, purchase_rows, stored_purchases, load=BUILD_LOAD, replace=True),
             pool.submit(stage_reviews, spark, wh, review_rows, mode),
             pool.submit(stage_logs, spark, wh, review_logs, mode, dates_as_days),
         ]

@@ -40,14 +40,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, folders: str | None = None) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 
     This ends its lineage, so a lost executor costs no more than its own
-    tasks, and gives later joins a table of known size.
+    tasks, and gives later joins a table of known size.  ``folders`` is the
+    last column, if readers will ask for one of its values at a time.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    (df.write.partitionBy(folders) if folders else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

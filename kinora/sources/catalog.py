@@ -23,9 +23,8 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def create_purchase_table(spark: SparkSession, name: str, location: str | None = None) -> bool:
     """Create the typed purchase table if absent; True when it was created now.
 
-    The table is partitioned by ``load_id``: the hash bucket of the upload file
-    a row came from, the stored rows, or a stream batch, so a load can replace
-    exactly the files it delivers again.
+    The table is partitioned by ``load_id``, which names what was written
+    together: part of a load, or a stream's batch.
     """
     if table_exists(spark, name):
         return False
@@ -86,6 +85,24 @@ def insert_partitions(df: DataFrame, table: str, replace: bool) -> None:
         rows.write.mode("overwrite").insertInto(table)
 
 
+def partition_values(spark: SparkSession, table: str) -> list[str]:
+    """The partitions of a table with one partition column, a few for each load."""
+    return [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+
+
+def swap_partitions(spark: SparkSession, table: str, wanted: dict[str, str], unwanted: list[str]) -> None:
+    """Lets a table partitioned by ``load_id`` have the folders of ``wanted``, by value, and not those of ``unwanted``.
+
+    Files stay as they are.
+    """
+    if wanted:
+        added = " ".join(f"PARTITION (load_id = '{value}') LOCATION '{path}'" for value, path in wanted.items())
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+    if unwanted:
+        dropped = ", ".join(f"PARTITION (load_id = '{value}')" for value in unwanted)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {dropped}")
+
+
 def read_purchase_table(spark: SparkSession, name: str) -> DataFrame:
     """The purchase table's eight declared columns."""
     return spark.table(name).select(*PURCHASE_COLUMNS)

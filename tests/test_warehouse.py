@@ -1,6 +1,7 @@
 """The warehouse build on a hand-computed example, reruns, and the fact plan."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from kinora.plans.warehouse import Warehouse, build_warehouse, load_purchases
 from kinora.session import new_run_dir, unique_name
 from kinora.sources import catalog, feeds
 from kinora.sources.feeds import PURCHASE_ROW_COLUMNS
+from kinora.sources.versions import VersionedTables
 from tests.conftest import assert_rows_match, tables
 
 PURCHASE_LINES = [
@@ -179,35 +181,54 @@ def test_each_delivery_is_added_to_earlier_ones(spark, uploads):
     assert_loaded_once(spark, wh, raw, stored)
 
 
-def test_a_stopped_load_goes_on_where_it_stopped(spark, uploads, monkeypatch):
+@pytest.mark.parametrize(("step", "call", "done"), [("write", 6, False), ("commit", 2, False), ("commit", 2, True)])
+def test_a_stopped_load_goes_on_where_it_stopped(spark, uploads, monkeypatch, step, call, done):
     raw, stored = uploads
     wh = new_warehouse(spark, "restart")
-    insert, calls = catalog.insert_partitions, []
+    real, calls = getattr(VersionedTables, step), []
 
-    def failing(rows, table, replace):
-        calls.append(table)
-        if len(calls) == 5:
+    def failing(*args):
+        calls.append(args)
+        result = real(*args) if done or len(calls) != call else None
+        if len(calls) == call:
             raise Stop
-        insert(rows, table, replace)
+        return result
 
-    monkeypatch.setattr(catalog, "insert_partitions", failing)
+    monkeypatch.setattr(VersionedTables, step, failing)
     with pytest.raises(Stop):
-        load_purchases(spark, wh, raw, stored, groups=3)
-    monkeypatch.setattr(catalog, "insert_partitions", insert)
+        load_purchases(spark, wh, raw, stored, groups=3, load="uploads")
+    monkeypatch.setattr(VersionedTables, step, real)
     ledger = spark.table(wh.table("purchase_load_progress"))
     first = bag(ledger)
+    # The ledger has a file exactly when its lines are in place.
     assert first
-    # The second run gets other files first; what the stopped one left half done doesn't count.
-    finished = {r[0] for r in first}
-    some = raw.where(F.col("source_file").isin(sorted(finished)[:1]) | (F.col("source_file") > "upload_202106"))
-    load_purchases(spark, wh, some, stored)
-    load_purchases(spark, wh, raw, stored)
+    finished = raw.join(ledger.select("source_file"), "source_file", "left_semi").select(raw.columns)
+    assert_loaded_once(spark, wh, finished, stored)
+    load_purchases(spark, wh, raw, stored, groups=3, load="uploads")
     assert_loaded_once(spark, wh, raw, stored)
     now = spark.table(wh.table("purchase_load_progress"))
     assert first <= bag(now) and now.count() == raw.select("source_file").distinct().count()
+    assert {r.run for r in now.collect()} == {1, 2}
 
 
-@pytest.mark.parametrize("step", ["create_purchase_table", "insert_partitions", "create_view", "write_table"])
+def test_a_delivery_under_a_known_file_name_is_added(spark, uploads):
+    raw, stored = uploads
+    wh = new_warehouse(spark, "repeated")
+    for _ in range(2):
+        load_purchases(spark, wh, raw, stored)
+    assert_loaded_once(spark, wh, raw.unionByName(raw), stored)
+
+
+def test_loads_at_the_same_time_keep_all_lines(spark, uploads):
+    raw, stored = uploads
+    wh = new_warehouse(spark, "at_once")
+    quarters = [raw.where(F.pmod(F.xxhash64("stock_code"), F.lit(4)) == i) for i in range(4)]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda rows: load_purchases(spark, wh, rows, stored), quarters))
+    assert_loaded_once(spark, wh, raw, stored)
+
+
+@pytest.mark.parametrize("step", ["create_partitioned_table", "swap_partitions", "create_view", "write_table"])
 def test_a_rebuild_after_a_stop_equals_one_build(spark, monkeypatch, step):
     wh = Warehouse(new_run_dir(spark, "stopped"), unique_name("stopped"))
     purchases, stored, reviews, logs = golden_inputs(spark)
