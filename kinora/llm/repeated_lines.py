@@ -1,18 +1,15 @@
-"""Line deduplication over a whole corpus, by overlapping windows of three lines or 33 words.
-
-Lines are those between newlines, and a line of more than ``LINE_WORDS`` words
-is wrapped into several, as on a page.  Every three consecutive lines with
-text make a window.  A passage that begins inside a line is wrapped elsewhere
-in each copy, so windows of ``WINDOW_WORDS`` words, as many as three wrapped
-lines have at least, also begin at words chosen by the text itself: those
-whose hash falls in a fixed class, and every ``STRIDE`` words back from them.
-A repeated passage of over 50 words holds such a window unless none of its
-words is in the class (about one passage in 900).
-
-Of windows with the same words, the first in the order of document ids stays;
-the words that later ones cover are merged into runs and removed.  A shorter
-line is found only together with its neighbours, which keeps common phrases in
-place.  All words that are removed have equal ones earlier in the corpus.
+"""Line deduplication over a whole corpus, by overlapping windows of three lines.
+
+Text is read in sentences: they end at line ends and after full stops,
+exclamation and question marks.  A sentence of more than ``LINE_WORDS`` words
+is wrapped into several lines, as on a page, so lines fall alike in every copy
+of a sentence, wherever it stands.  Every three consecutive lines make a window.
+
+Of windows with the same lines, the first in the order of document ids stays;
+the lines that later ones cover are merged into runs, and the sentences that lie
+wholly inside a run are removed.  No sentence is ever cut.  A short sentence
+is found only together with its neighbours, which keeps common phrases in
+place.  All that is removed has an equal earlier in the corpus.
 
 Both joins are merge joins by hint: what repeats grows with the corpus, so the
 plan is the same at every size.
@@ -27,76 +24,36 @@ from kinora.llm.rows import read_table, stored, text_key
 
 LINE_WORDS = 16
 WINDOW_LINES = 3
-WINDOW_WORDS = (WINDOW_LINES - 1) * LINE_WORDS + 1
-#: One word in so many begins a window, and others so far before it that any 50 words hold a whole one.
-CLASSES = 8
-STRIDE = 50 - WINDOW_WORDS + 1
 _BLANKS = " \t\r\n"
+# Words that are followed by another one of their sentence, and the word after them.
+_WITHIN = r"(?:[^ \t\r\n]++(?<![.!?])[ \t\r]++(?=[^ \t\r\n]))"
+_LINE, _SENTENCE = (
+    rf"[ \t\r\n]*+{_WITHIN}{{0,{most}}}+[^ \t\r\n]++[ \t\r\n]*+" for most in (LINE_WORDS - 1, "")
+)
 
 
-def _words(text: str) -> Column:
-    """The words of ``text`` with the blanks and line ends after them; joined, they give the text again."""
-    return F.regexp_extract_all(F.col(text), F.lit(r"[ \t\r\n]*+[^ \t\r\n]++[ \t\r\n]*+"), F.lit(0))
-
-
-def _n_lines(text: Column) -> Column:
-    """How many lines ``text`` has, wrapped ones and empty ones included."""
-    wrapped = rf"(?:[ \t\r]*+[^ \t\r\n]++[ \t\r]*+){{{LINE_WORDS}}}\n?|[^\n]*+\n|[^\n]++"
-    return F.regexp_count(text, F.lit(wrapped))
+def _pieces(text: str | Column, pattern: str) -> Column:
+    """The lines or sentences of ``text`` with the blanks and line ends after them; joined, they give the text again."""
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
 def _windows(documents: DataFrame) -> DataFrame:
-    """``(row, first, last, window)``: each window's first and last word and the hash of its text."""
+    """``(row, first, window)``: each window's first line and the hash of its text."""
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key("text").alias("text_key"))
-    words = documents.select(row.alias("row"), _words("text").alias("words")).where(F.size("words") >= WINDOW_LINES)
-    places = F.sequence(F.lit(0), F.size("words") - 1)
-    begins = F.filter(places, lambda i: (i == 0) | F.get("words", i - 1).contains("\n"))
-    words = words.select(
-        "row",
-        F.transform("words", lambda word: F.btrim(word, F.lit(_BLANKS))).alias("plain"),
-        begins.alias("begins"),
-    )
-    size = F.size("plain")
-    lines = F.flatten(
-        F.transform(
-            "begins", lambda at, i: F.sequence(at, F.coalesce(F.get("begins", i + 1), size) - 1, F.lit(LINE_WORDS))
-        )
-    )
-    chosen = F.filter(
-        F.sequence(F.lit(0), size - 1),
-        lambda i: F.pmod(F.xxhash64(F.get("plain", i), F.get("plain", i + 1)), F.lit(CLASSES)) == 0,
-    )
-    words = words.select("row", "plain", lines.alias("lines"), chosen.alias("chosen"))
-
-    def window(first: Column, end: Column, *shape: Column) -> Column:
-        text = F.slice("plain", first + 1, end - first)
-        return F.struct(first.alias("first"), (end - 1).alias("last"), F.xxhash64(text, *shape).alias("window"))
-
-    of_lines = F.transform(
-        F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: i <= F.size("lines") - WINDOW_LINES),
-        lambda i: window(
-            F.get("lines", i),
-            F.coalesce(F.get("lines", i + WINDOW_LINES), size),
-            *[F.get("lines", i + k) - F.get("lines", i) for k in range(1, WINDOW_LINES)],
-        ),
+    hashes = F.transform(_pieces("text", _LINE), lambda line: F.xxhash64(F.btrim(line, F.lit(_BLANKS))))
+    lines = documents.select(row.alias("row"), hashes.alias("lines")).where(F.size("lines") >= WINDOW_LINES)
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES),
+        lambda i: F.xxhash64(*[F.get("lines", i + k) for k in range(WINDOW_LINES)]),
     )
-    strides = F.flatten(
-        F.transform(
-            "chosen",
-            lambda at, i: F.sequence(at, F.coalesce(F.get("chosen", i - 1), F.lit(-1)) + 1, F.lit(-STRIDE)),
-        )
-    )
-    of_words = F.transform(
-        F.filter(strides, lambda at: at <= size - WINDOW_WORDS), lambda at: window(at, at + WINDOW_WORDS)
-    )
-    return words.select("row", F.explode(F.concat(of_lines, of_words)).alias("found")).select("row", "found.*")
+    return lines.select("row", F.posexplode(windows).alias("first", "window"))
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
-    """``(row, kept, tail)`` of rows that lose words.
+    """``(row, kept, tail)`` of rows with lines that repeat earlier ones.
 
-    ``kept`` lists the runs ``(begin, length)`` of words that stay before the
-    last removed one, ``tail`` is the first word after it.
+    ``kept`` lists the runs ``(begin, length)`` of other lines before the last
+    repeated one, ``tail`` is the first line after it.
     """
     windows = _windows(documents)
     repeated = (
@@ -108,51 +65,75 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     later = (
         windows.join(stored(repeated, "repeated-windows").hint("merge"), "window")
         .where(F.struct("row", "first") > F.col("earliest"))
-        .select("row", "first", "last")
+        .select("row", "first", (F.col("first") + WINDOW_LINES).alias("end"))
         .distinct()
     )
     before = Window.partitionBy("row").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    covered = later.withColumn("next", F.coalesce(F.max("last").over(before) + 1, F.lit(0)))
+    covered = later.withColumn("next", F.coalesce(F.max("end").over(before), F.lit(0)))
     gap = F.when(
         F.col("first") > F.col("next"),
         F.struct(F.col("next").alias("begin"), (F.col("first") - F.col("next")).alias("length")),
     )
-    return covered.groupBy("row").agg(
-        F.array_sort(F.collect_list(gap)).alias("kept"),
-        (F.max("last") + 1).alias("tail"),
-    )
+    return covered.groupBy("row").agg(F.array_sort(F.collect_list(gap)).alias("kept"), F.max("end").alias("tail"))
 
 
 def without_repeated_lines(documents: DataFrame, removed: str = "n_removed_lines") -> DataFrame:
-    """``documents`` without the lines of later occurrences, and a column with their number.
+    """``documents`` without the sentences that repeat earlier ones, and a column with the number of their lines.
 
     Every row stays, if need be with an empty text; null texts stay null, and
     texts of fewer than three lines are never changed.  Rows equal in
     ``doc_id`` and text are one document: they lose the same lines.  Null ids
     come last in the order.  Other columns pass through.
     """
-    runs = stored(repeated_runs(documents), "repeated-lines").select(
-        F.col("row.doc_id").alias("_row_id"),
-        F.col("row.text_key").alias("_row_key"),
-        F.col("kept").alias("_kept"),
-        F.col("tail").alias("_tail"),
+    # Longer than any other column's name, so none is the same.
+    found = max(documents.columns, key=len) + "_runs"
+    runs = stored(repeated_runs(documents), "repeated-lines").select(F.struct("row", "kept", "tail").alias(found))
+    row = F.col(found)["row"]
+    match = documents["doc_id"].eqNullSafe(row["doc_id"]) & (text_key(documents["text"]) == row["text_key"])
+    joined = documents.join(runs.hint("merge"), match, "left")
+    sentences = F.when(F.col(found).isNotNull(), _pieces("text", _SENTENCE))
+    joined = joined.withColumn(
+        found,
+        F.struct(
+            F.col(found)["kept"].alias("kept"),
+            F.col(found)["tail"].alias("tail"),
+            sentences.alias("sentences"),
+            # The sentence of each line.
+            F.flatten(
+                F.transform(sentences, lambda text, i: F.array_repeat(i, F.regexp_count(text, F.lit(_LINE))))
+            ).alias("of_line"),
+        ),
     )
-    match = documents["doc_id"].eqNullSafe(runs["_row_id"]) & (text_key(documents["text"]) == runs["_row_key"])
-    joined = documents.join(runs.hint("merge"), match, "left").withColumn(
-        "_words", F.when(F.col("_tail").isNotNull(), _words("text"))
+    kept, tail, sentences, of_line = (F.col(found)[c] for c in ("kept", "tail", "sentences", "of_line"))
+    # Repeated lines lie between the kept runs: each run of them ends where the next of those begins, the last at the tail.
+    ends = F.concat(F.transform(kept, lambda run: run["begin"]), F.array(tail))
+    begins = F.concat(F.array(F.lit(0)), F.transform(kept, lambda run: run["begin"] + run["length"]))
+
+    def whole(begin: Column, end: Column) -> Column:
+        """The sentences that lie in these lines as a whole: the first one, and that after the last."""
+        cut = F.coalesce((F.get(of_line, begin - 1) == F.get(of_line, begin)).cast("int"), F.lit(0))
+        after = F.coalesce(F.get(of_line, end), F.size(sentences))
+        return F.struct((F.get(of_line, begin) + cut).alias("first"), after.alias("after"))
+
+    gone = F.filter(
+        F.zip_with(begins, ends, lambda begin, end: F.when(begin < end, whole(begin, end))),
+        lambda run: run["first"] < run["after"],
+    )
+    joined = joined.withColumn(found, F.struct(sentences.alias("sentences"), gone.alias("gone")))
+    sentences, gone = F.col(found)["sentences"], F.col(found)["gone"]
+
+    def text_of(first: Column, after: Column) -> Column:
+        return F.array_join(F.slice(sentences, first + 1, F.greatest(after - first, F.lit(0))), "")
+
+    lines = F.aggregate(gone, F.lit(0), lambda n, run: n + F.regexp_count(text_of(run["first"], run["after"]), F.lit(_LINE)))
+    stays = F.zip_with(
+        F.concat(F.array(F.lit(0)), F.transform(gone, lambda run: run["after"])),
+        F.concat(F.transform(gone, lambda run: run["first"]), F.array(F.size(sentences))),
+        text_of,
     )
-    # The removed runs lie between the kept ones: each ends where the next begins, the last at the tail.
-    ends = F.concat(F.transform("_kept", lambda run: run["begin"]), F.array("_tail"))
-    begins = F.concat(F.array(F.lit(0)), F.transform("_kept", lambda run: run["begin"] + run["length"]))
-    gone = F.zip_with(begins, ends, lambda begin, end: F.array_join(F.slice("_words", begin + 1, end - begin), ""))
-    n_removed = F.aggregate(gone, F.lit(0), lambda n, run: n + _n_lines(run))
-    before = F.flatten(F.transform("_kept", lambda run: F.slice("_words", run["begin"] + 1, run["length"])))
-    after = F.slice("_words", F.col("_tail") + 1, F.size("_words"))
-    text = F.when(
-        F.col("_tail").isNotNull(), F.rtrim(F.array_join(F.concat(before, after), ""), F.lit("\n"))
-    ).otherwise(F.col("text"))
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in documents.columns]
-    return joined.select(*columns, F.coalesce(n_removed, F.lit(0)).cast("long").alias(removed))
+    text = F.when(F.size(gone) > 0, F.rtrim(F.array_join(stays, ""), F.lit("\n"))).otherwise(F.col("text"))
+    columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
+    return joined.select(*columns, F.coalesce(lines, F.lit(0)).cast("long").alias(removed))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,51 +1,46 @@
 import random
+import re
+
+from pyspark.sql import functions as F
 
 from kinora.llm.repeated_lines import without_repeated_lines
 from tests.llm.corpus import frame, odd_texts, prose
 
 
-def wrapped(text):
-    """Lines with their ends, those of more than 16 words in several pieces."""
-    out = []
-    for line in text.splitlines(keepends=True) if "\r" not in text else [text]:
-        words, piece = 0, ""
-        body = line.rstrip("\n")
-        i = 0
-        while i < len(body):
-            j = i
-            while j < len(body) and body[j] == " ":
-                j += 1
-            k = j
-            while k < len(body) and body[k] != " ":
-                k += 1
-            end = k
-            while end < len(body) and body[end] == " ":
-                end += 1
-            piece += body[i:end]
-            words += k > j
-            i = end
-            if words == 16 and end > k:
-                out.append(piece)
-                words, piece = 0, ""
-        piece += line[len(body) :]
-        if piece:
-            out.append(piece)
-    return out
+def sentences(text):
+    """The sentences of a text, each as a list of lines of up to 16 words with the blanks after them."""
+    words, found, sentence, line = re.findall(r"\s*[^ \t\r\n]+[ \t\r\n]*", text), [], [], []
+    for i, word in enumerate(words):
+        line.append(word)
+        ends = "\n" in word.lstrip() or word.strip()[-1] in ".!?" or i == len(words) - 1
+        if ends or len(line) == 16:
+            sentence.append("".join(line))
+            line = []
+        if ends:
+            found.append(sentence)
+            sentence = []
+    return found
 
 
 def plain_removal(texts):
     seen, out = set(), []
     for text in texts:
-        lines = wrapped(text)
-        filled = [i for i, line in enumerate(lines) if line.strip(" \t\r\n")]
+        parts = sentences(text)
+        lines = [line for sentence in parts for line in sentence]
         gone = set()
-        for a in range(len(filled) - 2):
-            window = tuple(lines[i].strip(" \t\r\n") for i in filled[a : a + 3])
+        for a in range(len(lines) - 2):
+            window = tuple(line.strip() for line in lines[a : a + 3])
             if window in seen:
-                gone.update(range(filled[a], filled[a + 2] + 1))
+                gone.update((a, a + 1, a + 2))
             seen.add(window)
-        kept = "".join(line for i, line in enumerate(lines) if i not in gone)
-        out.append((kept.rstrip("\n") if gone else text, len(gone)))
+        kept, removed, at = "", 0, 0
+        for sentence in parts:
+            if gone.issuperset(range(at, at + len(sentence))):
+                removed += len(sentence)
+            else:
+                kept += "".join(sentence)
+            at += len(sentence)
+        out.append((kept.rstrip("\n") if removed else text, removed))
     return out
 
 
@@ -68,23 +63,33 @@ def test_later_windows_go_and_the_first_stays(spark):
 
 
 def test_passages_are_found_at_any_place_in_a_line(spark):
+    """Passages begin and end inside other sentences; all their whole sentences go, and no sentence is cut."""
     rng = random.Random(5)
 
     def words(n):
-        return " ".join(simple_prose(rng, n + 9).split()[:n])
-
-    passages = [words(60) for _ in range(40)]
-    texts = [f"{words(20)} {p} {words(20)}" for p in passages]
-    texts += [f"{words(20 + 1 + i % 15)} {p} {words(20)}" for i, p in enumerate(passages)]
-    found = {r["doc_id"]: r for r in without_repeated_lines(frame(spark, texts)).collect()}
-    for i, text in enumerate(texts):
-        left = found[i]["text"].split()
-        if i < 40:
-            assert found[i]["text"] == text and not found[i]["n_removed_lines"]
-        else:
-            own = 20 + 1 + (i - 40) % 15
-            assert left[:own] == text.split()[:own] and left[-20:] == text.split()[-20:]
-            assert len(left) <= own + 20 + 60 - 33 and found[i]["n_removed_lines"] >= 3
+        return re.sub(r"[.\s]+", " ", simple_prose(rng, n + 9)).split()[:n]
+
+    def sentence(n):
+        return " ".join(words(n)) + rng.choice(".!?")
+
+    texts, expected = [], []
+    for i in range(40):
+        begin, whole, end = " ".join(words(9)), " ".join(sentence(n) for n in rng.choice([(5, 9, 4), (40,), (20, 15)])), " ".join(words(8))
+        for copy in range(2):
+            before, after = f"{sentence(20)} {' '.join(words(1 + i % 15))} {begin} so.", f"{end} {' '.join(words(7))}."
+            texts.append(f"{before} {whole} {after}")
+            expected.append(f"{before} {after}" if copy else texts[-1])
+    found = {r["doc_id"]: r["text"] for r in without_repeated_lines(frame(spark, texts)).collect()}
+    assert found == dict(enumerate(expected))
+    assert expected == [text for text, _ in plain_removal(texts)]
+
+
+def test_long_sentences_and_clashing_names(spark):
+    texts = ["word " * 200_000, "word " * 200_000 + "\nend", "a b.\nc d.\ne f.\ng", "a b. c d. e f. h"]
+    docs = frame(spark, texts).withColumn("_tail", F.lit(1)).withColumn("_kept", F.lit("k")).withColumn("window", F.lit(0))
+    rows = {r["doc_id"]: r for r in without_repeated_lines(docs).collect()}
+    assert [rows[i]["text"] for i in range(4)] == [text for text, _ in plain_removal(texts)]
+    assert rows[3]["text"] == "h" and rows[3]["_tail"] == 1 and rows[3]["n_removed_lines"] == 3
 
 
 def test_odd_rows_stay(spark):
