@@ -108,12 +108,12 @@ class Packer:
 
 
 def pack(
-    documents: DataFrame, vocabulary: str, limits: Limits = Limits(), prompt: Column | None = None
+    documents: DataFrame, vocabulary: str, limits: Limits = Limits(), prompt: Column | None = None, with_ids: bool = True
 ) -> DataFrame:
     """One row per piece of each document: where it lies in which sequence, and its tokens' checksum.
 
     Columns: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
-    offset, n_loss, ids`` (the token ids).  Every document ends with the id 1;
+    offset, n_loss`` and, unless ``with_ids`` is off, ``ids`` (the token ids).  Every document ends with the id 1;
     null and empty texts consist of it alone.  ``prompt`` is the text, if any,
     that comes before each document's and bears no loss.  Rows that repeat an
     id are packed as documents of their own; other columns don't matter.
@@ -133,7 +133,7 @@ def pack(
                 _, ids, total = examples[p.example]
                 part = ids[4 * p.start : 4 * p.end]
                 n = p.end - p.start
-                out.append((ids_of[p.example], p.start, n, zlib.crc32(part), total, task + number, offset, p.loss(), part))
+                out.append((ids_of[p.example], p.start, n, zlib.crc32(part), total, task + number, offset, p.loss(), *[part][:with_ids]))
                 offset += n
                 if p.end == total:
                     del examples[p.example], ids_of[p.example]
@@ -169,11 +169,11 @@ def pack(
             yield rows()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "n_loss", "ids"]
-    kinds = [None, *[pa.int64()] * 7, pa.binary()]
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "n_loss", *["ids"][:with_ids]]
+    kinds = [None, *[pa.int64()] * 7, *[pa.binary()][:with_ids]]
     before = F.lit(None).cast("binary") if prompt is None else utf8(prompt)
     rows = documents.select("doc_id", utf8("text").alias("text"), before.alias("prompt"))
-    schema = f"doc_id {id_type}, " + ", ".join(f"{c} long" for c in names[1:-1]) + ", ids binary"
+    schema = f"doc_id {id_type}, " + ", ".join(f"{c} {'binary' if c == 'ids' else 'long'}" for c in names[1:])
     return map_batches(rows, step, schema)
 
 
@@ -182,5 +182,5 @@ _END = np.array([END_ID], "<u4").tobytes()
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents of the corpus, packed into sequences of at most 2048 tokens: one row per piece."""
-    packed = pack(read_table(spark, tables, "documents"), tokenizer_path(WORD_VOCABULARY))
-    return packed.drop("n_loss", "ids")
+    packed = pack(read_table(spark, tables, "documents"), tokenizer_path(WORD_VOCABULARY), with_ids=False)
+    return packed.drop("n_loss")

@@ -19,15 +19,14 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def tokenizer(vocabulary):
-    found = Tokenizer.from_file(vocabulary)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(vocabulary)
 
 
 def test_words_give_the_ids_of_the_whole_text(vocabulary, tokenizer):
     rng = random.Random(4)
-    odd = ["it's don't 'LL x'sy", "a!!, b.. c,. 12,5 3. 007", "İstanbul ΣΑΣ é ́x", "a b c\x1cd\x85e",
-           "<|endoftext|> <|startoftext|>a", "日本語 テキスト, 👍🏽.", "x\x00y, \x0b", "½, ²."]
+    odd = ["it's don't 'LL x'sy", "a!!, b.. c,. 12,5 3. 007", "ab*** é$$$ (x) y)' it's!! l'll.. [a]_ {b}~ `c`@ d!'s", "İstanbul ΣΑΣ é ́x", "a b c\x1cd\x85e",
+           "<|endoftext|> <|startoftext|>a", "b<|endoftext|>c d<|ENDOFTEXT|>", "<|EndOfText|> e",
+           "É, Ñandú. ÿ× ß, Ǆ. éa, l'été. 5é, ª. Æ.", "日本語 テキスト, 👍🏽.", "x\x00y, \x0b", "½, ²."]
     for text in [*odd, *(t or "" for t in odd_texts()), *(prose(rng, 300) for _ in range(20))]:
         ids = np.frombuffer(word_tokens(vocabulary).encode(text.encode()), "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
