@@ -55,7 +55,8 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     ``kept`` lists the runs ``(begin, length)`` of other lines before the last
     repeated one, ``tail`` is the first line after it.
     """
-    windows = _windows(documents)
+    # Both steps below read the windows, which cost more to find than to store.
+    windows = stored(_windows(documents), "windows")
     repeated = (
         windows.groupBy("window")
         .agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("earliest"))
@@ -85,26 +86,18 @@ def without_repeated_lines(documents: DataFrame, removed: str = "n_removed_lines
     ``doc_id`` and text are one document: they lose the same lines.  Null ids
     come last in the order.  Other columns pass through.
     """
-    # Longer than any other column's name, so none is the same.
-    found = max(documents.columns, key=len) + "_runs"
-    runs = stored(repeated_runs(documents), "repeated-lines").select(F.struct("row", "kept", "tail").alias(found))
-    row = F.col(found)["row"]
+    # Longer than the names of all other columns, so none is the same.
+    own = max(documents.columns, key=len)
+    names = {c: f"{own}_{c}" for c in ("row", "kept", "tail", "sentences", "of_line", "gone")}
+    runs = stored(repeated_runs(documents), "repeated-lines").withColumnsRenamed(names)
+    # Each is a column of its own, so that it is computed once however often it is used.
+    row, kept, tail, sentences, of_line, gone = map(F.col, names.values())
     match = documents["doc_id"].eqNullSafe(row["doc_id"]) & (text_key(documents["text"]) == row["text_key"])
     joined = documents.join(runs.hint("merge"), match, "left")
-    sentences = F.when(F.col(found).isNotNull(), _pieces("text", _SENTENCE))
-    joined = joined.withColumn(
-        found,
-        F.struct(
-            F.col(found)["kept"].alias("kept"),
-            F.col(found)["tail"].alias("tail"),
-            sentences.alias("sentences"),
-            # The sentence of each line.
-            F.flatten(
-                F.transform(sentences, lambda text, i: F.array_repeat(i, F.regexp_count(text, F.lit(_LINE))))
-            ).alias("of_line"),
-        ),
-    )
-    kept, tail, sentences, of_line = (F.col(found)[c] for c in ("kept", "tail", "sentences", "of_line"))
+    joined = joined.withColumn(names["sentences"], F.when(tail.isNotNull(), _pieces(F.col("text"), _SENTENCE)))
+    # The sentence of each line.
+    numbers = F.transform(sentences, lambda text, i: F.array_repeat(i, F.regexp_count(text, F.lit(_LINE))))
+    joined = joined.withColumn(names["of_line"], F.flatten(numbers))
     # Repeated lines lie between the kept runs: each run of them ends where the next of those begins, the last at the tail.
     ends = F.concat(F.transform(kept, lambda run: run["begin"]), F.array(tail))
     begins = F.concat(F.array(F.lit(0)), F.transform(kept, lambda run: run["begin"] + run["length"]))
@@ -115,12 +108,11 @@ def without_repeated_lines(documents: DataFrame, removed: str = "n_removed_lines
         after = F.coalesce(F.get(of_line, end), F.size(sentences))
         return F.struct((F.get(of_line, begin) + cut).alias("first"), after.alias("after"))
 
-    gone = F.filter(
+    found = F.filter(
         F.zip_with(begins, ends, lambda begin, end: F.when(begin < end, whole(begin, end))),
         lambda run: run["first"] < run["after"],
     )
-    joined = joined.withColumn(found, F.struct(sentences.alias("sentences"), gone.alias("gone")))
-    sentences, gone = F.col(found)["sentences"], F.col(found)["gone"]
+    joined = joined.withColumn(names["gone"], found)
 
     def text_of(first: Column, after: Column) -> Column:
         return F.array_join(F.slice(sentences, first + 1, F.greatest(after - first, F.lit(0))), "")
