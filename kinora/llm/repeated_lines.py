@@ -38,7 +38,7 @@ def _pieces(text: str | Column, pattern: str) -> Column:
 
 
 def _windows(documents: DataFrame) -> DataFrame:
-    """``(row, first, window)``: each window's first line and the hash of its text."""
+    """``(row, windows)``: for each row with enough lines, the hash of the window that begins at each line."""
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key("text").alias("text_key"))
     hashes = F.transform(_pieces("text", _LINE), lambda line: F.xxhash64(F.btrim(line, F.lit(_BLANKS))))
     lines = documents.select(row.alias("row"), hashes.alias("lines")).where(F.size("lines") >= WINDOW_LINES)
@@ -46,7 +46,7 @@ def _windows(documents: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES),
         lambda i: F.xxhash64(*[F.get("lines", i + k) for k in range(WINDOW_LINES)]),
     )
-    return lines.select("row", F.posexplode(windows).alias("first", "window"))
+    return lines.select("row", windows.alias("windows"))
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     repeated one, ``tail`` is the first line after it.
     """
     # Both steps below read the windows, which cost more to find than to store.
-    windows = stored(_windows(documents), "windows")
+    windows = stored(_windows(documents), "windows").select("row", F.posexplode("windows").alias("first", "window"))
     repeated = (
         windows.groupBy("window")
         .agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("earliest"))
