@@ -2,7 +2,9 @@
 
 Personalised PageRank carries trust from hosts that rules vouch for along
 their links, and distrust from blocked hosts back to those that link to them.
-A host with more distrust than trust is blocked.
+A host takes on distrust by the share of its links that lead to distrusted
+hosts, so a few bad links among many do little.  It is blocked if its distrust
+is large and exceeds its trust.
 """
 
 from __future__ import annotations
@@ -16,9 +18,11 @@ from kinora.llm.rows import read_table, stored
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
-ROUNDS = 12
-#: A host is blocked if its distrust exceeds its trust this many times.
-TOLERANCE = 1.0
+#: Ranks have settled once no host's rank changes by more than this; far fewer than ``ROUNDS`` rounds get there.
+SETTLED = 1e-3
+ROUNDS = 100
+#: A host is blocked from this distrust on, unless it has as much trust.  Blocked seeds have at least 1.
+BLOCKED_FROM = 0.5
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -73,23 +77,35 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> Da
     """``(host, trust, distrust)`` of all hosts that seeds reach.
 
     ``seeds`` is ``(host, kind)`` with kind ``trust`` or ``distrust``; each
-    starts with weight 1.  Trust follows ``links``, distrust goes against
-    them, both in proportion to the number of links.
+    starts with weight 1.  Trust follows ``links``, divided among a host's
+    targets by their number.  Distrust goes against them: a host has the mean
+    of its targets', each link counting once.
     """
     both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n")
     both = both.unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "n")
     )
-    sums = stored(both.groupBy("kind", "host").agg(F.sum("n").alias("of")), "host-link-sums")
+    # Either way a link's share is that of all links of the host it stands on.
+    sums = stored(links.groupBy(F.col("source").alias("page_host")).agg(F.sum("n").alias("of")), "host-link-sums")
+    page_host = F.when(F.col("kind") == "trust", F.col("host")).otherwise(F.col("to"))
     share = (F.lit(DAMPING) * F.col("n") / F.col("of")).alias("share")
-    edges = stored(both.join(sums, ["kind", "host"]).select("kind", "host", "to", share), "host-links")
+    edges = both.withColumn("page_host", page_host).join(sums, "page_host").select("kind", "host", "to", share)
+    edges = stored(edges, "host-links")
     seeds = stored(seeds.select("kind", "host", F.lit(1.0).alias("rank")).distinct(), "host-seeds")
-    ranks = seeds
-    for _ in range(0 if edges.isEmpty() else rounds):
+    ranks, change = seeds, 0.0 if edges.isEmpty() else 1.0
+    for _ in range(rounds):
+        if change <= SETTLED:
+            break
         passed = ranks.join(edges, ["kind", "host"]).select(
             "kind", F.col("to").alias("host"), (F.col("rank") * F.col("share")).alias("rank")
         )
-        ranks = stored(passed.unionByName(seeds).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host-ranks")
+        now = stored(passed.unionByName(seeds).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "host-ranks")
+        before = ranks.select("kind", "host", F.col("rank").alias("before"))
+        moved = F.max(F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))))
+        change = now.join(before, ["kind", "host"], "left").agg(moved).first()[0] or 0.0
+        ranks = now
+    else:
+        raise RuntimeError(f"ranks of hosts did not settle within {rounds} rounds")
     return ranks.groupBy("host").agg(
         *[
             F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
@@ -114,7 +130,7 @@ def judged_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     kind = F.when(front == BLOCK, "distrust").when(F.col("allowed"), "trust")
     seeds = hosts.select("host", kind.alias("kind")).where("kind IS NOT NULL")
     ranks = spread_trust(host_links(pages), seeds)
-    blocked = stored(ranks.where(F.col("distrust") > TOLERANCE * F.col("trust")).select("host"), "blocked-hosts")
+    blocked = stored(ranks.where((F.col("distrust") >= BLOCKED_FROM) & (F.col("distrust") > F.col("trust"))).select("host"), "blocked-hosts")
     marked = ruled.join(blocked.withColumn("blocked", F.lit(True)), "host", "left")
     learned = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)
     return marked.select(
