@@ -19,6 +19,8 @@ Two ways to number:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,11 +80,18 @@ def date_dimension(logs: DataFrame, column: str = "log_date", labels: dict[str,
     )
 
 
-def new_dimension_rows(existing: DataFrame, values: DataFrame, column: str, id_column: str) -> DataFrame:
+def new_dimension_rows(
+    existing: DataFrame,
+    values: DataFrame,
+    column: str,
+    id_column: str,
+    number: Callable[[DataFrame, str, str], DataFrame] = dimension,
+) -> DataFrame:
     """Rows for the values not yet in ``existing``, keyed after its largest key.
 
     New values are numbered in ascending order with NULL first, starting
-    after the largest existing key; NULL is matched as a value.
+    after the largest existing key; NULL is matched as a value.  ``number`` is
+    :func:`dense_keys` where the new values may be too many for one task.
     """
     seen = existing.select(F.col(column).alias("_seen"))
     fresh = (
@@ -92,7 +101,7 @@ def new_dimension_rows(existing: DataFrame, values: DataFrame, column: str, id_c
         .select(F.col("_value").alias(column))
     )
     start = existing.agg(F.max(id_column)).first()[0] or 0
-    numbered = dimension(fresh, column, "_new_id")
+    numbered = number(fresh, column, "_new_id")
     return numbered.select((F.lit(start) + F.col("_new_id")).cast("long").alias(id_column), column)
 
 
