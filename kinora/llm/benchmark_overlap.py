@@ -77,7 +77,11 @@ def window_levels(words: int) -> tuple[int, int]:
 
 
 def item_fingerprints(benchmark: DataFrame) -> DataFrame:
-    """``(fingerprint, item_id, item, place, gram, width)`` of all items with a word."""
+    """``(fingerprint, item_id, item, place, gram, width)`` of all items with a word.
+
+    ``item`` has the words around the fingerprint, up to a window's length to
+    either side, and ``place`` is the fingerprint's place among them.
+    """
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,12 +90,11 @@ def item_fingerprints(benchmark: DataFrame) -> DataFrame:
                 words = (text or b"").translate(PLAIN_WORDS).split()
                 if words:
                     gram, width = window_levels(min(len(words), WINDOW_WORDS))
-                    item = b" ".join(words).decode()
                     places, found = winnow(words, gram, width)
-                    rows += [
-                        (h, item_id, item, p, gram, width)
-                        for p, h in zip(places.tolist(), found.view(np.int64).tolist(), strict=True)
-                    ]
+                    for p, h in zip(places.tolist(), found.view(np.int64).tolist(), strict=True):
+                        begin = max(0, p - WINDOW_WORDS)
+                        item = b" ".join(words[begin : p + WINDOW_WORDS + 1]).decode(errors="replace")
+                        rows.append((h, item_id, item, p - begin, gram, width))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema=schema)
 
     schema = pa.schema(

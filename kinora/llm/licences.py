@@ -3,7 +3,8 @@
 Rules are regular expressions over the words of a text in lower case, parted
 by single blanks.  A rule is tried only where its keyword occurs.  Where
 detections overlap, one that lies inside another of the same or a higher
-priority is suppressed.  Three short phrases are counted apart from the rules.
+priority is suppressed.  A notice that reserves all rights counts only where no
+licence gives some.  Three short phrases are counted apart from the rules.
 """
 
 from __future__ import annotations
@@ -66,17 +67,81 @@ WORDINGS = (
     (2, 0.8, "licen[sc]e (?:is )?{}"),
     (1, 0.7, "{} (?:public )?licen[sc]es?"),
 )
-#: Label, keyword, priority, score and wording of notices without a name.
+#: Licences whose name also is an everyday phrase: wordings of a lower priority than this say nothing about them.
+EVERYDAY = {"artistic": 3}
+#: Label, keyword, priority, score and wording of sentences from the notices themselves.
 NOTICES = (
-    ("mit", "permission is hereby granted free of charge", 4, 0.95, "permission is hereby granted free of charge"),
+    ("mit", "permission is hereby granted free of charge", 4, 0.95,
+     "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "permission is hereby granted free of charge", 3, 0.9, "permission is hereby granted free of charge"),
+    ("mit", "substantial portions", 3, 0.9,
+     "permission notice shall be included in all copies or substantial portions of the software"),
+    ("apache", "unless required by applicable law", 4, 0.95,
+     "unless required by applicable law or agreed to in writing software distributed under the license"),
+    ("apache", "you may not use this file", 4, 0.95, "you may not use this file except in compliance with the license"),
+    ("apache", "apache org licenses", 4, 0.95, "apache org licenses license 2 0"),
+    ("apache", "contributor license agreements", 3, 0.9,
+     "licensed to the apache software foundation asf under one or more contributor license agreements"),
     ("bsd", "redistribution and use in source", 4, 0.95, "redistribution and use in source and binary forms"),
+    ("bsd", "redistributions", 4, 0.95, "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions", 4, 0.95, "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd", "endorse or promote products", 3, 0.9,
+     "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("isc", "permission to use copy modify", 4, 0.95,
+     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("gpl", "redistribute it and or modify", 4, 0.95,
+     "redistribute it and or modify it under the terms of the gnu general public license"),
+    ("gpl", "received a copy of the gnu", 4, 0.95,
+     "you should have received a copy of the gnu general public license"),
+    ("lgpl", "redistribute it and or modify", 4, 0.95,
+     "redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("lgpl", "received a copy of the gnu", 4, 0.95,
+     "you should have received a copy of the gnu (?:lesser|library) general public license"),
+    ("agpl", "redistribute it and or modify", 4, 0.95,
+     "redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("agpl", "received a copy of the gnu", 4, 0.95,
+     "you should have received a copy of the gnu affero general public license"),
+    ("gfdl", "permission is granted to copy distribute", 4, 0.95,
+     "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("mpl", "source code form is subject", 4, 0.95,
+     "this source code form is subject to the terms of the mozilla public license"),
+    ("mpl", "mozilla org mpl", 4, 0.95, "mozilla org mpl 2 0"),
+    ("epl", "eclipse org legal", 4, 0.95, "eclipse org legal epl (?:v10|2 0)"),
+    ("boost", "permission is hereby granted free of charge", 4, 0.95,
+     "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("boost", "boost org", 4, 0.95, "boost org license 1 0 txt"),
+    ("zlib", "origin of this software", 4, 0.95, "the origin of this software must not be misrepresented"),
+    ("zlib", "altered source versions", 4, 0.95, "altered source versions must be plainly marked as such"),
+    ("unlicense", "unencumbered", 4, 0.95, "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "unlicense org", 4, 0.95, "unlicense org"),
+    ("wtfpl", "do what the fuck you want", 4, 0.95, "do what the fuck you want to public license"),
+    ("artistic", "artistic license", 3, 0.9, "artistic license (?:version )?(?:v ?)?[12](?: 0)?"),
+    ("cc0", "creativecommons org", 4, 0.95, "creativecommons org publicdomain zero 1 0"),
+    ("cc0", "waived all copyright", 3, 0.9, "waived all copyright and related or neighboring rights"),
+    *(
+        (f"cc-{terms.replace(' ', '-')}", "creativecommons org", 4, 0.95, f"creativecommons org licenses {terms}(?: [1-4] [05])?")
+        for terms in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
+    ),
+    *(
+        (f"cc-{terms}", "creative commons attribution", 4, 0.95, f"creative commons attribution{words} (?:[1-4] [05] )?"
+         "(?:(?:international|unported|generic) )?(?:public )?license")
+        for terms, words in (
+            ("by", ""), ("by-sa", " share ?alike"), ("by-nd", " no ?deriv(?:ative)?s"), ("by-nc", " non ?commercial"),
+            ("by-nc-sa", " non ?commercial share ?alike"), ("by-nc-nd", " non ?commercial no ?deriv(?:ative)?s"),
+        )
+    ),
     ("public-domain", "public domain", 2, 0.8, "(?:in|into|to) the public domain"),
     ("proprietary", "all rights reserved", 1, 0.6, "all rights reserved"),
     ("proprietary", "confidential and proprietary", 2, 0.8, "confidential and proprietary"),
+    ("proprietary", "unauthorized copying", 2, 0.8,
+     "unauthorized copying of this (?:file|software|document) via any medium is strictly prohibited"),
 )
+#: What is said of a text only if it names no licence.
+RESERVED = "all rights reserved"
 #: Every keyword stands in a text with one of these.
-_HINTS = (b"licen", b"spdx", b"under", b"permission", b"redistribution", b"domain", b"reserved", b"confidential",
-          b"terms", b"conditions")
+_HINTS = (b"licen", b"spdx", b"under", b"permission", b"redistribut", b"domain", b"reserved", b"confidential",
+          b"terms", b"conditions", b" org ", b"required by", b"portions", b"endorse", b"received", b"source", b"origin",
+          b"unencumbered", b"you want", b"waived", b"unauthorized", b"creative commons")
 
 
 @dataclass(frozen=True)
@@ -96,6 +161,7 @@ def signatures() -> list[Signature]:
         (label, keyword, priority, score, wording.format(name))
         for label, keyword, name in LICENCES
         for priority, score, wording in WORDINGS
+        if priority >= EVERYDAY.get(label, 0)
     ]
     return [
         Signature(label, keyword.encode(), priority, score, re.compile(rb"(?<= )" + wording.encode() + rb"(?= )"))
@@ -125,6 +191,8 @@ def detections(words: bytes, rules: list[Signature] = _SIGNATURES) -> list[tuple
         if all(far < end for priority, far in reach.items() if priority >= rule.priority):
             kept.append((begin, end, rule))
         reach[rule.priority] = max(end, reach.get(rule.priority, 0))
+    if any(rule.label != "proprietary" for _, _, rule in kept):
+        kept = [hit for hit in kept if hit[2].keyword != RESERVED.encode()]
     return kept
 
 
@@ -135,9 +203,11 @@ def scan(text: bytes) -> tuple[int, list[int], set[str], set[str], float]:
     places, base = [], set()
     if b" license " in words:
         for phrase, label in PHRASES.items():
-            at = words.find(b" " + phrase + b" ")
+            at, counted, place = words.find(b" " + phrase + b" "), 0, 0
             while at >= 0:
-                places.append(words.count(b" ", 0, at))
+                place += words.count(b" ", counted, at)
+                counted = at
+                places.append(place)
                 base.add(label)
                 at = words.find(b" " + phrase + b" ", at + 1)
     hits = detections(words)

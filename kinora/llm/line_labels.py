@@ -137,13 +137,37 @@ def fit(lines: np.ndarray, present: np.ndarray, labels: np.ndarray, steps: int =
     return theta[:-1], float(theta[-1])
 
 
+def spliced(lines: np.ndarray, present: np.ndarray, bad: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents made of two: some lines of a content document and some of a boilerplate one, in either order.
+
+    Labels of whole documents never change between lines, so from these alone
+    the field would learn to give all lines of a document one label.  Returns
+    lines, which of them exist, and their labels, one document for each given one.
+    """
+    n, length, _ = lines.shape
+    sides = np.flatnonzero(~bad), np.flatnonzero(bad)
+    made = np.zeros_like(lines), np.zeros_like(present), np.zeros_like(present)
+    if min(map(len, sides)) == 0:
+        return tuple(part[:0] for part in made)
+    for i in range(n):
+        at = 0
+        for label in (i % 2, 1 - i % 2):
+            source = sides[label][i // 2 % len(sides[label])]
+            # From one line up to half of what fits.
+            taken = min(int(present[source].sum()), 1 + (7 * i + 3 * label) % (length // 2))
+            made[0][i, at : at + taken] = lines[source, :taken]
+            made[1][i, at : at + taken], made[2][i, at : at + taken] = True, bool(label)
+            at += taken
+    return made
+
+
 def fit_to_labels(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
     """Fits the field to the lines of labelled documents.
 
     Takes those of lowest id hash, at most ``SAMPLE_DOCUMENTS`` of each
     quality and ``SAMPLE_LINES`` lines of each; only line features reach the
     driver.  Lines of good documents count as content, of bad ones as
-    boilerplate.
+    boilerplate, and :func:`spliced` documents show where one follows the other.
     """
     order = F.xxhash64("doc_id")
     marked = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
@@ -174,8 +198,9 @@ def fit_to_labels(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray,
     for i, row in enumerate(rows):
         found = np.reshape(row["lines"], (-1, len(FEATURES)))
         lines[i, : len(found)], present[i, : len(found)] = found, True
-    bad = np.array([row["quality"] == 0 for row in rows], bool).reshape(-1, 1)
-    return fit(lines, present, np.broadcast_to(bad, present.shape) & present)
+    bad = np.array([row["quality"] == 0 for row in rows], bool)
+    whole = lines, present, bad.reshape(-1, 1) & present
+    return fit(*(np.concatenate(both) for both in zip(whole, spliced(lines, present, bad), strict=True)))
 
 
 def judged(documents: DataFrame, weights: np.ndarray, stay: float) -> DataFrame:
@@ -219,8 +244,9 @@ def good_documents(documents: DataFrame, weights: np.ndarray, stay: float) -> Da
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for text in batch["text"]:
-                (n, _, _, _, repeated), sizes, features = describe((text.as_py() or "").encode())
+            # As bytes, since a text need not be valid UTF-8.
+            for text in batch["text"].cast(pa.binary()):
+                (n, _, _, _, repeated), sizes, features = describe(text.as_py() or b"")
                 good = n >= MIN_WORDS and 100 * repeated <= MAX_REPEATED_PERCENT * n
                 keep.append(good and sizes[~viterbi(features @ weights, stay)].sum() >= CONTENT_SHARE * n)
             yield batch.filter(pa.array(keep, pa.bool_()))

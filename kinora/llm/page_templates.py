@@ -186,7 +186,7 @@ def occurrences(pages: DataFrame) -> DataFrame:
                     hosts.append(host)
                     tokens.append(token)
                     texts.append(is_text)
-                    vectors.append(_hash(f"{page} {n}") >> 20)
+                    vectors.append(_hash(f"{page} {n}"))
             columns = [pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(texts, pa.bool_())]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(vectors, pa.int64())], names=["host", "token", "is_text", "vector"]
@@ -202,10 +202,12 @@ def host_templates(pages: DataFrame) -> DataFrame:
     Tokens with equal sums of page hashes have the same occurrence vector.  A
     valid class spans nearly all pages and also holds a tag, which nests it.
     """
+    # Sums of each half of the hashes, which stay within a long for two billion pages of a host.
+    halves = F.struct(F.sum(F.shiftright("vector", 32)), F.sum(F.col("vector").bitwiseAND(F.lit(0xFFFFFFFF))))
     tokens = stored(
         occurrences(pages)
         .groupBy("host", "token", "is_text")
-        .agg(F.count("*").alias("pages"), F.sum("vector").alias("vector"))
+        .agg(F.count("*").alias("pages"), halves.alias("vector"))
         .where(F.col("pages") >= TEMPLATE_PAGES),
         "page-tokens",
     )

@@ -74,18 +74,22 @@ class TokenTree:
             self.chars, self.tokens, self.width = np.array(chars), np.array(tokens), len(chars) // 2
 
     def _build(self) -> None:
-        found = segments(self.text)
-        self.width = 1 << max(0, len(found) - 1).bit_length()
+        self._fill(self._counted(segments(self.text)))
+
+    def _fill(self, leaves: np.ndarray) -> None:
+        """Makes the tree from the characters and tokens of its leaves."""
+        self.width = 1 << max(0, leaves.shape[1] - 1).bit_length()
         self.chars, self.tokens = np.zeros((2, 2 * self.width), np.int64)
-        for i, segment in enumerate(found):
-            self._set(i, segment)
+        for sums, values in zip((self.chars, self.tokens), leaves, strict=True):
+            sums[self.width : self.width + len(values)] = values
         for i in range(self.width - 1, 0, -1):
             self._sum(i)
 
-    def _set(self, leaf: int, segment: str) -> None:
-        self.chars[self.width + leaf] = len(segment)
-        self.tokens[self.width + leaf] = count_tokens(segment, self.vocabulary) if segment else 0
-        self.encoded += len(segment)
+    def _counted(self, found: list[str]) -> np.ndarray:
+        """Characters and tokens of segments, which are encoded for that."""
+        self.encoded += sum(map(len, found))
+        tokens = [count_tokens(segment, self.vocabulary) if segment else 0 for segment in found]
+        return np.array([[len(segment) for segment in found], tokens], np.int64).reshape(2, -1)
 
     def _sum(self, node: int) -> None:
         for sums in (self.chars, self.tokens):
@@ -125,10 +129,15 @@ class TokenTree:
         self.text = changed
         pieces, places = segments(changed[begin : stop + grown]), last - first + 1
         if len(pieces) > 8 * places:
-            return self._build()
+            # Too many for their places: the tree grows, and all other leaves keep their counts.
+            leaves = np.stack([self.chars, self.tokens])[:, self.width :]
+            before, after = leaves[:, :first], leaves[:, last + 1 :]
+            leaves = np.concatenate([before, self._counted(pieces), after], axis=1)
+            return self._fill(leaves[:, leaves[0] > 0])
         share = -(-len(pieces) // places)
-        for i in range(places):
-            self._set(first + i, "".join(pieces[i * share : (i + 1) * share]))
+        counted = self._counted(["".join(pieces[i * share : (i + 1) * share]) for i in range(places)])
+        self.chars[self.width + first : self.width + last + 1] = counted[0]
+        self.tokens[self.width + first : self.width + last + 1] = counted[1]
         low, high = self.width + first, self.width + last
         while low > 1:
             low, high = low // 2, high // 2
@@ -147,15 +156,17 @@ def edited(trees: DataFrame, vocabulary: str, edits: str = "edits") -> DataFrame
 
     Edits apply in their order, each to the text that the one before it left;
     null edits and fields change nothing.  ``n_tokens_before``, ``n_tokens``
-    and ``n_encoded`` (characters that had to be encoded again) are added, and
-    text and trees are those after the edits.
+    and ``n_encoded`` (characters that had to be encoded again) are added, in
+    place of columns of these names, and text and trees are those after the
+    edits.
     """
     return _with_trees(trees, vocabulary, edits)
 
 
 def _with_trees(rows: DataFrame, vocabulary: str, edits: str | None) -> DataFrame:
-    before = rows if edits else rows.withColumns({c: F.lit(None).cast("array<long>") for c in ("_chars", "_tokens")})
     counts = ["n_tokens_before", "n_tokens", "n_encoded"] if edits else []
+    no_trees = {c: F.lit(None).cast("array<long>") for c in ("_chars", "_tokens")}
+    before = rows.drop(*counts) if edits else rows.withColumns(no_trees)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,8 +1,10 @@
 import random
 import re
+import time
 
 import pytest
 
+from kinora.llm import licences
 from kinora.llm.licences import scan, scanned, signatures
 from tests.llm.corpus import frame, odd_texts, prose
 
@@ -38,11 +40,32 @@ def test_phrases_equal_a_plain_search(spark):
         ("Permission is hereby granted, free of charge, to any person", {"mit"}),
         ("He was under the boost of an artistic mood, with a license to dream", set()),
         ("This work is in the public domain", {"public-domain"}),
+        ("He takes artistic licence with the facts, and has an artistic license to do so", set()),
+        ("under the same terms as Perl: the Artistic License 2.0", {"artistic"}),
+        ("(c) A. All rights reserved. Redistribution and use in source and binary forms, with or without", {"bsd"}),
+        ("(c) A. All rights reserved.", {"proprietary"}),
+        ("Unless required by applicable law or agreed to in writing, software distributed under the License is", {"apache"}),
+        ("https://creativecommons.org/licenses/by-nc-sa/4.0/", {"cc-by-nc-sa"}),
+        ("Creative Commons Attribution-ShareAlike 4.0 International License", {"cc-by-sa"}),
+        ("modify it under the terms of the GNU General Public License", {"gpl"}),
     ],
 )
 def test_rules(text, labels):
     assert scan(text.encode())[3] == labels
 
 
+def test_each_keyword_stands_in_its_rule_and_holds_a_hint():
+    for rule in signatures():
+        assert rule.keyword in rule.pattern.pattern, rule
+        # Names stand in wordings that have a hint of their own.
+        assert any(hint.strip() in rule.pattern.pattern.replace(b"[sc]", b"c") for hint in licences._HINTS), rule
+
+
+def test_long_texts_with_many_phrases_take_linear_time():
+    started = time.monotonic()
+    n, places, *_ = scan(b"MIT license, " * 100_000)
+    assert (n, places[-1]) == (200_000, 199_998) and time.monotonic() - started < 10
+
+
 def test_there_are_hundreds_of_rules():
     assert len(signatures()) > 200

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinora.llm import line_labels
 from tests.llm.corpus import frame, odd_texts, prose
@@ -63,6 +64,29 @@ def test_verdicts_agree_with_held_out_labels(spark, data_dir):
     assert len(bad) > 50 and sum(good) / len(good) > 0.98 and sum(bad) / len(bad) < 0.05
 
 
+def test_a_footer_is_told_from_the_article_above_it(spark, data_dir):
+    """Held-out articles with lines of rejected documents below them, put together for this test."""
+    small, large = (os.path.join(data_dir, scale) for scale in ("sf0.01", "sf0.1"))
+    read = spark.read.parquet
+    weights, stay = line_labels.fit_to_labels(read(f"{small}/documents.parquet"), read(f"{small}/labels.parquet"))
+    held_out = read(f"{large}/documents.parquet").where("doc_id BETWEEN 1000 AND 3000 AND n_chars < 6000")
+    rows = held_out.join(read(f"{large}/labels.parquet"), "doc_id").orderBy("doc_id").collect()
+    articles = [r["text"] for r in rows if r["quality"] == 1 and len(r["text"].split()) > 60]
+    lines = [r["text"].split("\n") for r in rows if r["quality"] == 0]
+    footers = ["\n".join(x[1:4] if len(x) > 2 else x[:1]) for x in lines]
+    texts = [f"{article}\n{footers[i % len(footers)]}" for i, article in enumerate(articles)]
+    shares = {r["doc_id"]: r["content_share"] for r in line_labels.judged(frame(spark, texts), weights, stay).collect()}
+    near = [abs(shares[i] - len(a.split()) / len(texts[i].split())) < 0.05 for i, a in enumerate(articles)]
+    assert len(near) > 200 and sum(near) / len(near) > 0.8
+
+
+def test_texts_that_are_no_valid_utf8(spark):
+    docs = frame(spark, ["x"]).withColumn("text", F.expr("cast(concat(X'FF', cast(repeat('a b c ', 30) as binary)) as string)"))
+    weights = line_labels.HAND_SET, line_labels.HAND_SET_STAY
+    assert line_labels.judged(docs, *weights).first()["n_words"] == 90
+    assert line_labels.good_documents(docs, *weights).count() == 0
+
+
 def test_without_labels_the_hand_set_weights_hold(spark):
     docs = frame(spark, odd_texts())
     labels = spark.createDataFrame([], "doc_id long, quality int")

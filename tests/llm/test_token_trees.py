@@ -35,6 +35,11 @@ def test_an_edit_encodes_only_what_it_touches(vocabulary):
     tree.encoded = 0
     tree.edit(50_000, 3, "abc")
     assert 0 < tree.encoded < 4 * SEGMENT_CHARS
+    long = prose(random.Random(2), 2000)
+    tree.encoded = 0
+    tree.edit(20_000, 0, long)
+    assert len(long) < tree.encoded < len(long) + 4 * SEGMENT_CHARS
+    assert tree.total() == count_tokens(tree.text, vocabulary)
 
 
 def test_tables_of_trees_and_edits(spark, vocabulary):
@@ -42,7 +47,8 @@ def test_tables_of_trees_and_edits(spark, vocabulary):
     docs = frame(spark, texts)
     edits = [(11, 2, 0, 4, ""), (11, 1, 100, 7, "more, words"), (0, 1, 0, 0, "new"), (3, 1, None, None, None)]
     edits = spark.createDataFrame(edits, "doc_id long, number int, start long, length long, text string")
-    result = edited(join_edits(token_trees(docs, vocabulary), edits), vocabulary)
+    trees = token_trees(docs.withColumn("n_tokens", F.lit("another")), vocabulary)
+    result = edited(join_edits(trees, edits), vocabulary)
     rows = {r["doc_id"]: r for r in result.collect()}
     expected = dict(enumerate(texts)) | {0: "new", 11: (texts[11][:100] + "more, words" + texts[11][107:])[4:]}
     assert {i: r["text"] for i, r in rows.items()} == expected
