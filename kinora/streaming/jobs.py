@@ -9,7 +9,9 @@ Restarting with the same checkpoint resumes after the last committed batch.
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,10 @@ PURCHASE_FEED_SCHEMA = (
     "unit_price STRING, customer_ref STRING, country STRING, source_file STRING"
 )
 LATENESS_DAYS = 30
+#: Partitions of a state with one entry per date.  Each is written once per batch, however little changed in it.
+DATE_PARTITIONS = 8
+
+_partitions_lock = threading.Lock()
 
 
 def read_landing(spark: SparkSession, landing: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,6 +54,23 @@ def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, number: int):
+    """A query started within this scope keeps its state in ``number`` partitions for good.
+
+    Spark takes the number from the session when a query first starts; the
+    session gets its own value back at the end.
+    """
+    key = "spark.sql.shuffle.partitions"
+    with _partitions_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, number)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
 def start_log_parse(
     spark: SparkSession,
     landing: str,
@@ -197,7 +220,9 @@ def start_daily_log_counts(
     once, in the batch that finalises them.
     """
 
-    def publish(updated: DataFrame, batch_id: int) -> None:
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        # Every use of a batch runs its parsing and its state again, so one run stores the few rows it changed.
+        updated = stored(totals.repartition(1), "daily-totals")
         previous = latest_version(spark, state_path, before=batch_id)
         if previous is None:
             merged = updated
@@ -210,6 +235,7 @@ def start_daily_log_counts(
             "final", F.lit(progress).cast("timestamp_ntz").isNotNull() & (F.lit(progress).cast("timestamp_ntz") >= limit)
         )
         flagged.write.mode("overwrite").parquet(f"{state_path}/v={batch_id}")
+        flagged = spark.read.schema(flagged.schema).parquet(f"{state_path}/v={batch_id}")
         if final_path:
             was_final = previous.where("final").select("log_date") if previous is not None else None
             newly = flagged.where("final")
@@ -235,7 +261,8 @@ def start_daily_log_counts(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return trigger(writer, available_now).start()
+    with state_partitions(spark, DATE_PARTITIONS):
+        return trigger(writer, available_now).start()
 
 
 def parsed_logs_with_arrival(raw: DataFrame) -> DataFrame:

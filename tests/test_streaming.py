@@ -1,6 +1,7 @@
 """Streaming jobs over files that land in two deliveries, with a restart in between."""
 
 import datetime as dt
+import os
 import tempfile
 from collections import Counter
 
@@ -69,6 +70,20 @@ def test_dedup_and_daily_counts(spark):
     assert final == [("2021-03-01", 3)]
 
 
+def test_daily_counts_keep_their_small_state_in_few_partitions(spark):
+    run, key = tempfile.mkdtemp(prefix="kinora-stream-"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 30)
+    try:
+        land(spark, f"{run}/landing", "a", FIRST)
+        run_available(jobs.start_daily_log_counts(spark, f"{run}/landing", f"{run}/state", f"{run}/checkpoint"))
+        assert spark.conf.get(key) == "30"
+    finally:
+        spark.conf.set(key, before)
+    partitions = [name for name in os.listdir(f"{run}/checkpoint/state/0") if name.isdigit()]
+    assert len(partitions) == jobs.DATE_PARTITIONS
+
+
 def test_dedup_keeps_new_rows_however_late(spark):
     run = tempfile.mkdtemp(prefix="kinora-stream-")
     rows = [("1", "new", dt.datetime(2021, 6, 1)), ("2", "late", dt.datetime(2021, 1, 1)), ("1", "new", dt.datetime(2021, 6, 1))]
