@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import threading
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kinora.operators.purchases import PURCHASE_COLUMNS, PURCHASE_TABLE_DDL
+from kinora.session import session_setting, unsorted_folders
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -36,37 +34,15 @@ def create_purchase_table(spark: SparkSession, name: str, location: str | None =
     return True
 
 
-_OVERWRITE_KEY = "spark.sql.sources.partitionOverwriteMode"
-_overwrite_lock = threading.Lock()
-_overwrite_users: dict[int, list] = {}
-
-
-@contextmanager
 def dynamic_partition_overwrite(spark: SparkSession):
     """Within this scope, overwriting inserts replace only the partitions they write.
 
-    ``insertInto`` reads the overwrite mode from the session, not from writer
-    options.  The setting is switched on while at least one scope is open, from
-    any thread, and the previous value is restored when the last one closes.
+    ``insertInto`` reads the overwrite mode from the session, not from writer options.
     """
-    key = id(spark)
-    with _overwrite_lock:
-        users = _overwrite_users.setdefault(key, [0, None])
-        if users[0] == 0:
-            users[1] = spark.conf.get(_OVERWRITE_KEY)
-            spark.conf.set(_OVERWRITE_KEY, "dynamic")
-        users[0] += 1
-    try:
-        yield
-    finally:
-        with _overwrite_lock:
-            users[0] -= 1
-            if users[0] == 0:
-                spark.conf.set(_OVERWRITE_KEY, users[1])
-                del _overwrite_users[key]
-
-
-def insert_partitions(df: DataFrame, table: str, replace: bool) -> None:
+    return session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def insert_partitions(df: DataFrame, table: str, replace: bool, one: bool = False) -> None:
     """Insert rows into a partitioned table, columns in table order.
 
     ``replace=False`` appends.  ``replace=True`` overwrites only the partitions
@@ -74,15 +50,17 @@ def insert_partitions(df: DataFrame, table: str, replace: bool) -> None:
     same load idempotent: each partition is swapped whole at commit.  Rows
     are rebalanced by the partition column first, so each partition is
     written by few tasks; adaptive execution splits a very large partition
-    and merges small ones.
+    and merges small ones.  ``one`` says that all rows are of one partition,
+    and so are written where they are read.
     """
-    partition_column = df.columns[-1]
-    rows = df.hint("rebalance", partition_column)
-    if not replace:
-        rows.write.mode("append").insertInto(table)
-        return
-    with dynamic_partition_overwrite(df.sparkSession):
-        rows.write.mode("overwrite").insertInto(table)
+    spark = df.sparkSession
+    rows = df if one else df.hint("rebalance", df.columns[-1])
+    with unsorted_folders(spark):
+        if not replace:
+            rows.write.mode("append").insertInto(table)
+            return
+        with dynamic_partition_overwrite(spark):
+            rows.write.mode("overwrite").insertInto(table)
 
 
 def partition_values(spark: SparkSession, table: str) -> list[str]:

@@ -18,12 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinora.operators.logs import parsed_logs, quarantined_logs, read_logs, store_read_logs
-from kinora.operators.purchases import (
-    PURCHASE_COLUMNS,
-    accepted_from_classified,
-    classify_purchase_lines,
-    rejected_from_classified,
-)
+from kinora.operators.purchases import PURCHASE_COLUMNS, accepted_purchases, rejected_purchases
 from kinora.operators.reviews import label_reviews
 from kinora.session import stored
 from kinora.sources import catalog
@@ -154,10 +149,11 @@ def start_purchase_load(
     query = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines, load_id = stored(classify_purchase_lines(batch), "purchase-lines"), F.lit(f"stream-{query}-{batch_id}")
-        rows = accepted_from_classified(lines).select(*PURCHASE_COLUMNS, load_id.alias("load_id"))
-        catalog.insert_partitions(rows, purchase_table, replace=True)
-        write_batch(rejected_from_classified(lines), quarantine_path, batch_id)
+        # Reading the lines twice costs less than storing them with their typed values.
+        load_id = F.lit(f"stream-{query}-{batch_id}").alias("load_id")
+        rows = accepted_purchases(batch).select(*PURCHASE_COLUMNS, load_id)
+        catalog.insert_partitions(rows, purchase_table, replace=True, one=True)
+        write_batch(rejected_purchases(batch), quarantine_path, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 

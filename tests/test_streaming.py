@@ -5,7 +5,7 @@ import os
 import tempfile
 from collections import Counter
 
-from kinora.session import unique_name
+from kinora.session import checkpoint_root, unique_name
 from kinora.sources import catalog
 from kinora.streaming import jobs
 from kinora.streaming.sinks import read_batches, run_available
@@ -104,3 +104,18 @@ def test_queries_with_other_checkpoints_add_to_one_table(spark):
             jobs.start_purchase_load(spark, f"{run}/{name}", f"{database}.purchases", f"{run}/q-{name}", f"{run}/ck-{name}")
         )
     assert spark.table(f"{database}.purchases").count() == 2
+
+
+def test_purchase_batches_are_written_without_a_copy_in_between(spark):
+    run, database = tempfile.mkdtemp(prefix="kinora-stream-"), unique_name("streamed")
+    catalog.create_database(spark, database, f"{run}/db")
+    catalog.create_purchase_table(spark, f"{database}.purchases")
+    # Made-up upload lines, one of them refused.
+    lines = [("1", "p", None, "2", None, "1.5", customer, None, "a.csv") for customer in ("7.0", "8", "x")]
+    spark.createDataFrame(lines, jobs.PURCHASE_FEED_SCHEMA).write.parquet(f"{run}/landing/a")
+    copies = lambda: [p for p in os.listdir(checkpoint_root(spark).removeprefix("file:")) if p.startswith("purchase-lines")]
+    before = copies()
+    run_available(jobs.start_purchase_load(spark, f"{run}/landing", f"{database}.purchases", f"{run}/refused", f"{run}/checkpoint"))
+    assert sorted(r.customer_id for r in spark.table(f"{database}.purchases").collect()) == ["7", "8"]
+    assert [r.customer_ref for r in spark.read.parquet(f"{run}/refused").collect()] == ["x"]
+    assert copies() == before
