@@ -172,21 +172,25 @@ def start_log_dedup(
 ) -> StreamingQuery:
     """Drop repeated deliveries (equal id, payload and arrival time) of arriving logs.
 
-    The state holds each distinct row's id, arrival time and the SHA-256 digest
-    of its payload, and never forgets one, so a copy is dropped and a new row
-    kept however late it comes.  For long feeds, let the session keep state in
-    RocksDB, on disk rather than in memory.
+    The state holds the SHA-256 digest of each distinct row, and never forgets
+    one, so a copy is dropped and a new row kept however late it comes.  Every
+    batch writes all partitions of the state, so they are two for each core at
+    the first start.  For long feeds, let the session keep state in RocksDB, on
+    disk rather than in memory.
     """
     stream = read_landing(spark, landing, LOG_FEED_SCHEMA, files_per_batch)
-    keyed = stream.withColumn("_digest", F.sha2(F.col("log"), 256))
-    unique = keyed.dropDuplicates(["id_review", "_digest", "received_at"]).drop("_digest")
+    # With its length before it, no text can pass for parts of two columns.
+    texts = [F.concat(F.length(c).cast("string"), F.lit(":"), c) for c in ("id_review", "log")]
+    fields = [F.coalesce(c, F.lit("-")) for c in (*texts, F.col("received_at").cast("string"))]
+    unique = stream.withColumn("_digest", F.unhex(F.sha2(F.concat(*fields), 256))).dropDuplicates(["_digest"]).drop("_digest")
     writer = (
         unique.writeStream.format("parquet")
         .option("path", output_path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return trigger(writer, available_now).start()
+    with state_partitions(spark, 2 * spark.sparkContext.defaultParallelism):
+        return trigger(writer, available_now).start()
 
 
 def start_daily_log_counts(

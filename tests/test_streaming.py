@@ -106,6 +106,18 @@ def test_queries_with_other_checkpoints_add_to_one_table(spark):
     assert spark.table(f"{database}.purchases").count() == 2
 
 
+def test_dedup_tells_apart_rows_whose_joined_texts_are_equal(spark):
+    run = tempfile.mkdtemp(prefix="kinora-stream-")
+    at = dt.datetime(2021, 3, 2)
+    # Made-up rows.
+    rows = [("1", "23", at), ("12", "3", at), (None, "3", at), ("", "3", at), ("3", None, at), ("3", "", at), ("3", "-", at)]
+    land(spark, f"{run}/landing", "a", rows + rows)
+    run_available(jobs.start_log_dedup(spark, f"{run}/landing", f"{run}/unique", f"{run}/checkpoint"))
+    assert Counter(tuple(r) for r in spark.read.parquet(f"{run}/unique").collect()) == Counter(rows)
+    partitions = [p for p in os.listdir(f"{run}/checkpoint/state/0") if p.isdigit()]
+    assert len(partitions) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_purchase_batches_are_written_without_a_copy_in_between(spark):
     run, database = tempfile.mkdtemp(prefix="kinora-stream-"), unique_name("streamed")
     catalog.create_database(spark, database, f"{run}/db")
