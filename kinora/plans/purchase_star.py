@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kinora.operators.dimensions import dense_keys, new_dimension_rows
 from kinora.operators.purchases import PURCHASE_COLUMNS, accepted_purchases, line_amount
-from kinora.plans.purchase_jobs import upload_month, upload_months
+from kinora.plans.purchase_jobs import lines_by_month
 from kinora.plans.purchase_reports import PURCHASE_TABLE_SQL
 from kinora.session import new_run_dir, stored
 from kinora.sources import feeds
@@ -104,9 +104,8 @@ def purchase_star_monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame
     """The stored purchases, then each upload month, loaded into a new star schema; its fact table at the end."""
     star = star_tables(spark, new_run_dir(spark, "purchase-star"))
     load_star(star, feeds.read_stored_purchases(spark, tables_dir).select(*PURCHASE_COLUMNS), "stored")
-    rows = feeds.read_purchase_rows(spark, tables_dir)
-    for month in upload_months(rows):
-        load_star(star, accepted_purchases(rows.where(upload_month() == month)), month)
+    for month, lines in lines_by_month(feeds.read_purchase_rows(spark, tables_dir)):
+        load_star(star, accepted_purchases(lines), month)
     return star_facts(star)
 
 

@@ -2,8 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import functions as F
+
 from kinora.operators.purchases import PURCHASE_TABLE_DDL
 from kinora.plans import purchase_star as ps
+from kinora.plans.purchase_jobs import lines_by_month
 from kinora.session import new_run_dir
 from tests.conftest import assert_rows_match, duck_connection, tables
 
@@ -43,3 +46,12 @@ def test_keys_stay_and_loads_count_once(spark):
     assert ps.compact_star(star) is not None
     assert sorted(ps.star_facts(star).collect(), key=str) == before
     assert star.read(ps.FACT).count() == len(before) == 6
+
+
+def test_a_month_is_read_from_its_own_files(spark):
+    # Made-up upload lines; the last file's name is too short for a month.
+    files = ["upload_202101_0.csv", "upload_202102_0.csv", "upload_202101_1.csv", "x.csv"]
+    rows = spark.createDataFrame([(str(i), file) for i, file in enumerate(files)], "invoice_number STRING, source_file STRING")
+    months = {m: lines.withColumn("path", F.input_file_name()).collect() for m, lines in lines_by_month(rows)}
+    assert {m: sorted(r.invoice_number for r in found) for m, found in months.items()} == {"": ["3"], "202101": ["0", "2"], "202102": ["1"]}
+    assert all(f"_month=m{m}/" in r.path for m, found in months.items() for r in found)
