@@ -51,6 +51,20 @@ def test_edge_cases(spark):
         assert rows[i].p.os == os_value, (payload, rows[i].p)
 
 
+def test_plain_text_is_all_but_markup_and_control_characters(spark):
+    other = {*"<&]\r\ufffe\uffff", *map(chr, range(32))} - {"\t", "\n"}
+    points = [p for p in (*range(0x10000), 0x10000, 0x1F600, 0x10FFFF) if not 0xD800 <= p < 0xE000]
+    df = spark.createDataFrame([(p, wrap(f"<os>a{chr(p)}b</os>")) for p in points], "point int, log string")
+    irregular = df.where(~F.col("log").rlike(PLAIN_DOCUMENT)).collect()
+    assert {chr(row.point) for row in irregular} == other
+
+
+def test_documents_are_matched_once(spark):
+    df = spark.createDataFrame([(wrap("<os>A</os>"),)], "log string")
+    read = with_log_fields(df, "log", "p").select("p.*")
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def brute_force_fields(payload):
     """Brute force: the standard-library parser on every document."""
     if payload is None:
