@@ -151,7 +151,8 @@ def load_purchases(
 
     # Each line is classified once, into shared storage that all writes of its group read.
     group = F.pmod(F.xxhash64("source_file"), F.lit(groups)).cast("int")
-    lines = stored(classify_purchase_lines(purchase_rows).withColumn("_group", group), "purchase-lines", "_group" if groups > 1 else None)
+    classified = classify_purchase_lines(purchase_rows).withColumn("_group", group)
+    lines = stored(classified, "purchase-lines", "_group" if groups > 1 else None, deal=False)
 
     def commit(new: Parts, first: bool) -> None:
         def added(parts: Parts) -> Parts:

@@ -9,6 +9,14 @@ def test_each_folder_is_written_by_few_tasks(spark):
     assert sorted(r.id for r in rows.collect()) == list(range(1000))
 
 
+def test_rows_that_are_not_dealt_out_are_not_shuffled(spark):
+    rows = stored(spark.range(0, 1000, 1, 5).selectExpr("id", "id % 2 AS half"), "halves", "half", deal=False)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    last = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    assert "Exchange" not in last.physicalPlanDescription()
+    assert sorted((r.id, r.half) for r in rows.collect()) == [(i, i % 2) for i in range(1000)]
+
+
 def test_settings_return_when_the_last_scope_ends(spark):
     key = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(key)
