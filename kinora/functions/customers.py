@@ -36,12 +36,14 @@ def customer_id_from_ref(ref: Column) -> Column:
     """
     stripped = _strip_blanks(ref)
     digits = F.regexp_extract(stripped, "^[+-]?0*([0-9]*)", 1)
-    value = (
+    long_value = (
         F.when(digits == F.lit(""), F.lit("0"))
         .when(stripped.startswith("-"), F.concat(F.lit("-"), digits))
         .otherwise(digits)
     )
-    return F.when(stripped.rlike(DECIMAL_PATTERN), value)
+    # Nearly all numbers fit 64 bits, and need no second pattern.
+    value = F.substring_index(stripped, ".", 1).try_cast("long").cast("string")
+    return F.when(stripped.rlike(DECIMAL_PATTERN), F.coalesce(value, long_value))
 
 
 def parse_quantity(text: Column) -> Column:
@@ -61,5 +63,12 @@ def parse_unit_price(text: Column) -> Column:
 
 
 def float_to_double_exact(price: Column) -> Column:
-    """Widen FLOAT to DOUBLE through its shortest decimal text: 2.55f -> 2.55, not 2.5499999523."""
-    return price.cast("string").cast("double")
+    """Widen FLOAT to DOUBLE through its shortest decimal text: 2.55f -> 2.55, not 2.5499999523.
+
+    Below 65536 at most one number of whole cents has a given float, and it is
+    the shortest one then; so only other prices need the text.
+    """
+    wide = price.cast("double")
+    cents = F.rint(wide * 100) / 100
+    whole = (F.abs(wide) < 65536) & (cents.cast("float") == price)
+    return F.when(whole, cents).otherwise(price.cast("string").cast("double"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from kinora.functions.customers import (
     customer_id_from_ref,
     float_to_double_exact,
-    is_decimal_text,
     is_missing_ref,
     parse_invoice_time,
     parse_quantity,
@@ -59,7 +58,7 @@ def classify_purchase_lines(raw: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(is_missing_ref(F.col("customer_ref")), F.lit(MISSING_CUSTOMER))
-        .when(~is_decimal_text(F.col("customer_ref")), F.lit(BAD_CUSTOMER))
+        .when(F.col("_customer_id").isNull(), F.lit(BAD_CUSTOMER))
         .when(bad_value, F.lit(BAD_VALUE))
     )
     return typed.withColumn("reason", reason)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from kinora.functions.customers import (
     customer_id_from_ref,
+    float_to_double_exact,
     is_decimal_text,
     is_missing_ref,
     parse_invoice_time,
@@ -23,6 +24,10 @@ REFS = [
     ("+7", False, True, "7"),
     (".5", False, True, "0"),
     ("0", False, True, "0"),
+    ("-0", False, True, "0"),
+    ("-007.", False, True, "-7"),
+    ("9223372036854775807", False, True, "9223372036854775807"),
+    ("-0099999999999999999999.5", False, True, "-99999999999999999999"),
     ("NA", True, False, None),
     (" NaN ", True, False, None),
     ("nan", True, False, None),
@@ -80,3 +85,20 @@ def test_typed_values(spark):
         (None, None, None),
         (None, None, None),
     ]
+
+
+def test_prices_widen_as_their_shortest_text(spark):
+    cents = spark.range(-7_000_000, 7_000_001, 7).select((F.col("id") / 100).cast("float").alias("price"))
+    others = ["0.005", "1.999", "-0.0", "1e-30", "65535.99", "65536.01", "3.4e38", "NaN", "Infinity", "-Infinity", None]
+    prices = cents.union(spark.createDataFrame([(o,) for o in others], "price STRING").select(F.col("price").cast("float")))
+    by_text = F.col("price").cast("string").cast("double")
+    widened = float_to_double_exact(F.col("price"))
+    # As text, so that 0 and -0 differ.
+    assert prices.where(~widened.cast("string").eqNullSafe(by_text.cast("string"))).isEmpty()
+
+
+def test_whole_cents_need_no_text(spark):
+    """Making a text of every price takes most of the time of sums over purchases."""
+    widened = spark.createDataFrame([(2.55,)], "price FLOAT").select(float_to_double_exact(F.col("price")).alias("price"))
+    assert "rint" in widened._jdf.queryExecution().analyzed().toString().lower()
+    assert widened.first().price == 2.55
